@@ -62,7 +62,7 @@ def enrich_context(arrivals: DataFrame, crowding: DataFrame, severity: DataFrame
     return attach_severity(with_crowding, severity, "actual_time")
 
 
-def _refresh_instants(polls: DataFrame, key: list[str], period: int, flag: str) -> DataFrame:
+def refresh_instants(polls: DataFrame, key: list[str], period: int, flag: str) -> DataFrame:
     """Sample-and-hold refresh flags over each key's ordered poll times.
 
     A poll refreshes when ``period`` seconds have passed since the last
@@ -103,8 +103,8 @@ def throttled_context(station_polls: DataFrame, crowding: DataFrame, severity: D
     """
     key = ["line_id", "stop_id"]
     polls = station_polls.select(*key, "poll_ts").distinct()
-    c = _refresh_instants(polls, key, crowding_period, "crowd")
-    s = _refresh_instants(polls, key, severity_period, "sev")
+    c = refresh_instants(polls, key, crowding_period, "crowd")
+    s = refresh_instants(polls, key, severity_period, "sev")
     staged = (polls.withColumn("_secs", epoch_seconds(F.col("poll_ts")))
               .join(c, [*key, "_secs"]).join(s, [*key, "_secs"]))
     crowd_at = staged.select(*key, F.col("crowd_at")).distinct().withColumn(
