@@ -71,7 +71,7 @@ def throttled_context(spark: SparkSession, folder: str,
                                      crowding_period, severity_period)
 
 
-def _store_rows(arrivals: DataFrame) -> DataFrame:
+def store_rows(arrivals: DataFrame) -> DataFrame:
     return arrivals.select(
         series_name(F.col("line_id"), F.col("station")).alias("series_name"),
         "line_id", "station", "predicted_time", "actual_time",
@@ -91,7 +91,7 @@ def collect_arrivals(spark: SparkSession, folder: str, store: str | None = None)
     arrivals = detect_arrivals(spark, folder)
     enriched = context.enrich_context(arrivals, common.crowding(spark, folder),
                                       common.severity(spark, folder))
-    return _write_and_read(_store_rows(enriched), store or shared_dir(spark, "arrival_store"))
+    return _write_and_read(store_rows(enriched), store or shared_dir(spark, "arrival_store"))
 
 
 def collect_station_arrivals(spark: SparkSession, folder: str,
@@ -109,7 +109,7 @@ def collect_station_arrivals(spark: SparkSession, folder: str,
                          on=["line_id", "stop_id"], left_time="_at", right_time="_pt",
                          columns=["crowding", "status_severity"],
                          bucket_width=context.MICROS_PER_DAY).drop("_at")
-    return _write_and_read(_store_rows(enriched),
+    return _write_and_read(store_rows(enriched),
                            store or shared_dir(spark, "station_arrival_store"))
 
 

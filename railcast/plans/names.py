@@ -86,6 +86,6 @@ FROM d
 LINE_IDS_SQL = """
 SELECT DISTINCT lines,
   list_transform(string_split(regexp_replace(lines, '(\\S) & (\\S)', '\\1-\\2', 'g'), ', '),
-                 x -> lower(x)) AS line_ids
+                 lambda x: lower(x)) AS line_ids
 FROM station_places WHERE lines IS NOT NULL AND lines <> ''
 """
