@@ -93,11 +93,14 @@ def enrich_location(events: DataFrame, station_places: DataFrame,
 
 def weather_dimension(weather_hours: DataFrame) -> Enriched:
     """Hourly weather keyed by hour; conflicting or unreadable hours reported."""
+    # Versions are counted rather than de-duplicated, so the kept values are
+    # the stored ones (a grouping key would turn -0.0 into 0.0).
     typed = weather_hours.select(parse_weather_time(F.col("time")).alias("hour"), "time",
                                  F.col("apparent_temperature").cast("double"),
-                                 F.col("precipitation").cast("double")).distinct()
+                                 F.col("precipitation").cast("double"))
     counted = typed.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("_versions"),
+        F.count_distinct(F.struct("time", "apparent_temperature", "precipitation"))
+        .alias("_versions"),
         F.first("apparent_temperature").alias("apparent_temperature"),
         F.first("precipitation").alias("precipitation"))
     good = counted.filter(F.col("hour").isNotNull() & (F.col("_versions") == 1)).drop("_versions")

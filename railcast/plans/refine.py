@@ -19,7 +19,9 @@ SPLITS = ("train", "test", "validation")
 def scan_history(spark: SparkSession, folder: str, as_of: dt.datetime = refine.DEFAULT_AS_OF,
                  days: int = refine.DEFAULT_DAYS) -> DataFrame:
     t = Tables(spark, folder)
-    return refine.scan_history(t.arrival_log, common.pairs(spark, folder), as_of, days)
+    history = refine.scan_history(t.arrival_log, common.pairs(spark, folder), as_of, days)
+    return history.select("series_name", "line_id", "station", "predicted_time", "actual_time",
+                          "crowding", "status_severity", "time_diff")
 
 
 def series_mean(spark: SparkSession, folder: str) -> DataFrame:

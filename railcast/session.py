@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,14 +31,25 @@ def build_session(app_name: str = "railcast", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the session, if any."""
-    sc_dir = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder named by the session.
+
+    The cluster names it in ``spark.checkpoint.dir``.  Only a session with a
+    local master and no such setting gets a scratch folder of its own, since
+    there every task runs on this machine; a cluster session without the
+    setting returns None and jobs that need shared storage refuse to run.
+    """
+    sc = spark.sparkContext
+    sc_dir = sc.getCheckpointDir()
     if sc_dir:
         return sc_dir
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
     if value:
-        spark.sparkContext.setCheckpointDir(value)
-        return spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(value)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="railcast-local-"))
+        return sc.getCheckpointDir()
     return None
 
 
