@@ -4,7 +4,9 @@ Spark has no public DataFrame as-of join.  This one is a union of both sides
 and a window, partitioned by the join keys *and a time bucket*, so a key with
 a long or dense history is spread over many tasks.  Left rows whose own bucket
 holds no match take the boundary row of the nearest bucket that does, looked
-up in a per-bucket summary that is small (keys x buckets).
+up in a per-bucket summary that is small (keys x buckets).  The window's
+result is materialized once, so the left input is computed a single time
+however many as-of joins are chained.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railcast.operators.stages import materialize
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
     conds = [left[k].eqNullSafe(right[k]) for k in keys]
@@ -84,6 +88,10 @@ def asof_join(left: DataFrame, right: DataFrame, on: Sequence[str],
     if bucket_width is None:
         resolved = scanned
     else:
+        # The scan feeds three branches (matched rows, missing rows, needed
+        # buckets); each would otherwise recompute the whole left plan, and
+        # chained as-of joins would multiply that.
+        scanned = materialize(scanned)
         matched = scanned.filter(F.col("_m").isNotNull())
         missing = scanned.filter(F.col("_m").isNull()).drop("_m")
         rank_key = F.struct("_t", *[F.col(f"_r._tb{i}") for i in range(len(tiebreak))])
