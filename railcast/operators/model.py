@@ -38,14 +38,19 @@ PATIENCE = 2
 
 
 def regressor(settings: dict, rounds: int):
-    """An MLlib regressor of ``label`` on ``features`` minimising squared error."""
+    """An MLlib regressor of ``label`` on ``features`` minimising squared error.
+
+    Linear models iterate with L-BFGS, so ``rounds`` is a budget the search
+    can halve; ``solver="normal"`` instead solves the regularised least
+    squares exactly in one pass (L2 only, at most 4,096 features).
+    """
     family = settings.get("family", "linear")
     if family == "linear":
         return LinearRegression(featuresCol="features", labelCol="label",
                                 predictionCol="prediction", maxIter=rounds,
                                 regParam=float(settings.get("regParam", 0.0)),
                                 elasticNetParam=float(settings.get("elasticNetParam", 0.0)),
-                                solver="l-bfgs")
+                                solver=settings.get("solver", "l-bfgs"))
     if family == "gbt":
         return GBTRegressor(featuresCol="features", labelCol="label",
                             predictionCol="prediction", maxIter=rounds,

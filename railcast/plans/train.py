@@ -15,8 +15,9 @@ from railcast.plans.refine import labelled_examples, training_table
 from railcast.session import shared_dir
 
 SCORED_SPLITS = ("train", "test", "validation")
-#: Settings of the quick model used when a plan needs some fitted model.
-DEFAULT_MODEL = {"family": "linear", "regParam": 0.1}
+#: Settings of the quick model used when a plan needs some fitted model: ridge
+#: regression solved exactly in one pass over the data.
+DEFAULT_MODEL = {"family": "linear", "regParam": 0.1, "solver": "normal"}
 DEFAULT_ROUNDS = 20
 
 
