@@ -73,14 +73,14 @@ def asof_join(left: DataFrame, right: DataFrame, on: Sequence[str],
                                          F.lit(None).cast(l_type).alias("_l"), "_r",
                                          F.lit(right_side).alias("_side")))
                .withColumn("_b", bucket(F.col("_t"))))
+    # Forward lookups scan the reversed order, so both directions use a
+    # running frame (a frame reaching to the partition end is quadratic).
     order = [F.col("_t"), F.col("_side")] + [F.col(f"_r._tb{i}") for i in range(len(tiebreak))]
+    if not backward:
+        order = [o.desc() for o in order]
     w = Window.partitionBy(*key_names, "_b").orderBy(*order)
-    if backward:
-        pick = F.last("_r", ignorenulls=True).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    else:
-        pick = F.first("_r", ignorenulls=True).over(
-            w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    pick = F.last("_r", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     scanned = (stacked.withColumn("_m", pick)
                .filter(F.col("_side") == left_side)
                .select(*key_names, "_b", "_l", "_m"))
@@ -104,13 +104,12 @@ def asof_join(left: DataFrame, right: DataFrame, on: Sequence[str],
         chain = (needed.withColumn("_r", F.lit(None).cast(r_type))
                  .withColumn("_side", F.lit(need_side))
                  .unionByName(summary.withColumn("_side", F.lit(sum_side))))
-        cw = Window.partitionBy(*key_names).orderBy("_b", "_side")
-        if backward:
-            near = F.last("_r", ignorenulls=True).over(
-                cw.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        else:
-            near = F.first("_r", ignorenulls=True).over(
-                cw.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+        chain_order = [F.col("_b"), F.col("_side")]
+        if not backward:
+            chain_order = [o.desc() for o in chain_order]
+        cw = Window.partitionBy(*key_names).orderBy(*chain_order)
+        near = F.last("_r", ignorenulls=True).over(
+            cw.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         fallback = (chain.withColumn("_fb", near).filter(F.col("_side") == need_side)
                     .select(*[F.col(k).alias(f"_f{k}") for k in key_names],
                             F.col("_b").alias("_fb_b"), "_fb"))

@@ -37,3 +37,20 @@ def test_asof_matches_brute_force(spark, direction, inclusive):
     rows = sorted(((r.lid, r.v) for r in got.collect()), key=repr)
     assert rows == brute(left, right, direction, inclusive)
     assert got.count() == len(left)
+
+
+@pytest.mark.parametrize("direction", ["backward", "forward"])
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_asof_null_keys_ties_and_empty_buckets(spark, direction, inclusive):
+    # Null keys match null keys; times repeat often; narrow buckets leave
+    # many buckets without right rows, so most matches come from the carry.
+    rng = random.Random(11)
+    keys = ["a", "b", None]
+    left = [(i, rng.choice(keys), rng.randint(0, 60) * 5) for i in range(300)]
+    right = [(rng.choice(keys + ["c"]), rng.randint(0, 30) * 10, i, f"v{i}") for i in range(80)]
+    ldf = spark.createDataFrame(left, "lid int, k string, t long")
+    rdf = spark.createDataFrame(right, "k string, rt long, tb int, v string")
+    got = asof_join(ldf, rdf, on=["k"], left_time="t", right_time="rt", columns=["v"],
+                    direction=direction, inclusive=inclusive, tiebreak=["tb"], bucket_width=7)
+    rows = sorted(((r.lid, r.v) for r in got.collect()), key=repr)
+    assert rows == brute(left, right, direction, inclusive)
