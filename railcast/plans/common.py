@@ -23,9 +23,10 @@ def line_feed(spark: SparkSession, folder: str) -> Feed:
     """Successful polls, their predictions (materialized) and the poll index."""
     t = Tables(spark, folder)
     polls = feeds.successful_polls(t.line_polls)
-    predictions = materialize(feeds.explode_predictions(polls.rows))
+    parsed = feeds.parse_line_polls(t.line_polls)
+    predictions = materialize(parsed.rows)
     index = tracking.poll_index(predictions)
-    return Feed(polls.rows, polls.quarantine, predictions, index)
+    return Feed(polls.rows, parsed.quarantine, predictions, index)
 
 
 def catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,16 +46,40 @@ def body_reason(body: Column) -> Column:
 
 
 def successful_polls(line_polls: DataFrame) -> Parsed:
-    """Distinct landed polls (copies share a poll_id) split by body shape."""
-    polls = (line_polls.select("poll_id", "line_id", "poll_ts", "landed_at", "body")
-             .dropDuplicates(["poll_id"]))
+    """Landed polls split by body shape.
+
+    Copies of a poll share its poll_id.  Good polls keep their copies, which
+    ``parse_line_polls`` removes after parsing, so bodies are never shuffled;
+    the narrow quarantine rows are de-duplicated here.
+    """
+    polls = line_polls.select("poll_id", "line_id", "poll_ts", "landed_at", "body")
     tagged = polls.withColumn("reason", body_reason(F.col("body")))
     good = tagged.filter(F.col("reason").isNull()).drop("reason")
     bad = tagged.filter(F.col("reason").isNotNull()).select(
-        "poll_id", "line_id", "poll_ts", "landed_at", "reason")
+        "poll_id", "line_id", "poll_ts", "landed_at", "reason").dropDuplicates(["poll_id"])
     return Parsed(good, bad)
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin the rows when the input has fewer splits than the cluster has cores.
+
+    JSON parsing is CPU-bound and runs where the rows are read; a table stored
+    as a few large row groups would otherwise parse in a few tasks.  Inputs
+    with enough splits are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def parse_line_polls(line_polls: DataFrame) -> Parsed:
+    """Predictions of every successful poll, each (poll_id, pos) once, and the quarantine."""
+    polls = successful_polls(spread_input(line_polls))
+    rows = explode_predictions(polls.rows).dropDuplicates(["poll_id", "pos"])
+    return Parsed(rows, polls.quarantine)
+
+
 def explode_predictions(polls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per prediction of each successful poll, array position kept.
 
@@ -80,8 +104,7 @@ def explode_predictions(polls: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 
 def line_predictions(line_polls: DataFrame) -> Parsed:
     """Landed line polls to one row per prediction; non-array bodies quarantined."""
-    polls = successful_polls(line_polls)
-    return Parsed(explode_predictions(polls.rows), polls.quarantine)
+    return parse_line_polls(line_polls)
 
 
 def crowding_readings(crowding_polls: DataFrame) -> Parsed:
