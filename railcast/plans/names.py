@@ -89,3 +89,9 @@ SELECT DISTINCT lines,
                  lambda x: lower(x)) AS line_ids
 FROM station_places WHERE lines IS NOT NULL AND lines <> ''
 """
+
+SERIES_NAMES_SQL = """
+SELECT DISTINCT line_id, common_name AS station,
+       line_id || '_' || replace(common_name, ' ', '') AS series_name
+FROM stop_points WHERE list_contains(modes, 'tube')
+"""
