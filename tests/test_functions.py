@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,3 +95,20 @@ def test_delay_labels(spark, delay, label):
 @pytest.mark.parametrize("raw,whole", [(-0.9, 0), (59.9, 59), (-59.9, -59), (3.0, 3)])
 def test_truncate_toward_zero(spark, raw, whole):
     assert one(spark, names.truncate_seconds, raw, "double") == whole
+
+
+def _canonical_by_hand(short: str) -> str:
+    text = short + " Underground Station"
+    text = re.sub(r"[^\W\d_]+", lambda m: m.group(0)[:1].upper() + m.group(0)[1:].lower(), text)
+    i = text.find("'S")
+    return text if i < 0 else text[:i] + "'s" + text[i + 2:]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_canonical_names_of_every_request_match_hand_rule(spark, scale):
+    from railcast.plans.names import canonical_station_names
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = canonical_station_names(spark, folder).collect()
+    assert rows
+    for r in rows:
+        assert r.canonical == _canonical_by_hand(r.station), r.station
