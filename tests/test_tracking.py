@@ -81,3 +81,13 @@ def test_batch_trackers_equal_sequential_models(spark, polls):
     drop = sorted((r.vehicle_id, r.station, _secs(r.predicted_time), _secs(r.actual_time))
                   for r in tracking.detect_station_arrivals(preds, index).collect())
     assert drop == sequential_drop(polls)
+
+
+def test_hold_policy_short_example(spark):
+    # B's prediction is 620 s ahead: held at polls 10 and 20, emitted at 30.
+    polls = {0: [("A", "X", 15), ("A", "Y", 100), ("B", "X", 620)], 10: [("A", "Y", 110)],
+             20: [("C", "Y", 25)], 30: [("D", "X", 60)]}
+    preds, index = _run(spark, polls)
+    got = sorted((r.vehicle_id, r.station, _secs(r.actual_time), r.delay)
+                 for r in tracking.detect_arrivals(preds, index).collect())
+    assert got == [("A", "X", 20, 5), ("B", "X", 30, -590), ("C", "Y", 30, 5)]
