@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from railcast.operators import features, model
 from railcast.operators.stages import materialize
-from railcast.plans.refine import labelled_examples, training_table
+from railcast.plans.refine import TRAINING_TABLE_SQL, labelled_examples, training_table
 from railcast.session import shared_dir
 
 SCORED_SPLITS = ("train", "test", "validation")
@@ -159,3 +159,50 @@ def train_delay_model(spark: SparkSession, folder: str, out: str | None = None)
     reloaded = model.load_model(f"{out}/model")
     scored = reloaded.transform(prep.labelled.filter(F.col("split").isin(*SCORED_SPLITS)))
     return model.evaluate(scored)
+
+STANDARDIZE_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}),
+s AS (
+  SELECT 'crowding' AS feature, avg(crowding) AS mean, stddev_pop(crowding) AS std FROM t
+  UNION ALL SELECT 'status_severity', avg(status_severity), stddev_pop(status_severity) FROM t
+  UNION ALL SELECT 'app_temperature', avg(app_temperature), stddev_pop(app_temperature) FROM t
+  UNION ALL SELECT 'precipitation', avg(precipitation), stddev_pop(precipitation) FROM t
+)
+SELECT feature, mean, std, greatest(std, 1e-7) AS divisor FROM s
+"""
+
+ONE_HOT_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}),
+c AS (
+  SELECT 'station' AS feature, station AS value, count(*) AS count, NULL::INTEGER AS num
+  FROM t WHERE station IS NOT NULL GROUP BY station
+  UNION ALL SELECT 'line', line, count(*), NULL FROM t WHERE line IS NOT NULL GROUP BY line
+  UNION ALL SELECT 'time', time, count(*), NULL FROM t WHERE time IS NOT NULL GROUP BY time
+  UNION ALL SELECT 'day', CAST(day AS VARCHAR), count(*), day FROM t
+  WHERE day IS NOT NULL GROUP BY day
+)
+SELECT feature, value, count,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY count DESC, num, value)
+            AS INTEGER) AS index
+FROM c
+"""
+
+QUANTILE_BINS_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL}),
+v AS (
+  SELECT 'latitude' AS feature, latitude AS v FROM t WHERE latitude IS NOT NULL
+  UNION ALL SELECT 'longitude', longitude FROM t WHERE longitude IS NOT NULL
+), c AS (
+  SELECT feature, v, count(*) AS cnt FROM v GROUP BY feature, v
+), cum AS (
+  SELECT feature, v, cnt, sum(cnt) OVER (PARTITION BY feature ORDER BY v) AS cum,
+         sum(cnt) OVER (PARTITION BY feature) AS n
+  FROM c
+), cuts AS (
+  SELECT DISTINCT feature, v FROM cum, range(1, 8) k(k)
+  WHERE cum * 8 >= k * n AND (cum - cnt) * 8 < k * n
+)
+SELECT feature, CAST(row_number() OVER (PARTITION BY feature ORDER BY v) AS INTEGER) AS cut_index,
+       v AS cut
+FROM cuts
+"""
