@@ -95,3 +95,23 @@ SELECT DISTINCT line_id, common_name AS station,
        line_id || '_' || replace(common_name, ' ', '') AS series_name
 FROM stop_points WHERE list_contains(modes, 'tube')
 """
+
+CANONICAL_STATION_NAMES_SQL = r"""
+WITH s AS (
+  SELECT DISTINCT station FROM board_requests WHERE station IS NOT NULL
+), suffixed AS (
+  SELECT station, station || ' Underground Station' AS t FROM s
+), titled AS (
+  SELECT station, list_aggr(list_transform(range(1, length(t) + 1), lambda i:
+           CASE WHEN NOT regexp_matches(substr(t, i, 1), '^\p{L}$') THEN substr(t, i, 1)
+                WHEN i = 1 OR NOT regexp_matches(substr(t, i - 1, 1), '^\p{L}$')
+                THEN upper(substr(t, i, 1))
+                ELSE lower(substr(t, i, 1)) END), 'string_agg', '') AS t
+  FROM suffixed
+)
+SELECT station,
+       CASE WHEN strpos(t, '''S') > 0
+            THEN substr(t, 1, strpos(t, '''S') - 1) || '''s' || substr(t, strpos(t, '''S') + 2)
+            ELSE t END AS canonical
+FROM titled
+"""
