@@ -10,6 +10,7 @@ from railcast.functions.times import epoch_seconds, utc_date
 from railcast.operators import board, context, tracking
 from railcast.operators.asof import asof_join
 from railcast.plans import common
+from railcast.plans.feeds import LINE_PREDICTIONS_SQL
 from railcast.session import shared_dir
 from railcast.sources.store import SERIES_KEY, read_store, upsert_partitions
 from railcast.sources.tables import Tables
@@ -156,3 +157,72 @@ def dedupe_arrivals(spark: SparkSession, folder: str, min_gap: int = DEDUPE_SECO
                                                    "actual_time", "time_diff")
     return dedupe_repeats(log, ["series_name", "predicted_time"], "actual_time", min_gap)
 
+
+#: Presence runs: successful polls numbered per line in (poll_ts, poll_id)
+#: order; a vehicle's consecutive polls share ``run`` (gaps and islands).
+PRESENCE_RUNS_SQL = f"""
+WITH preds AS ({LINE_PREDICTIONS_SQL}),
+seqd AS (
+  SELECT line_id, poll_id, poll_ts,
+         row_number() OVER (PARTITION BY line_id ORDER BY poll_ts, poll_id) AS seq
+  FROM (SELECT DISTINCT line_id, poll_id, poll_ts FROM preds)
+), present AS (
+  SELECT p.line_id, p.vehicle_id, s.seq, s.poll_ts,
+         arg_min(struct_pack(station := p.station, stop_id := p.stop_id,
+                             expected_arrival := p.expected_arrival), p.pos) AS first
+  FROM preds p JOIN seqd s ON p.line_id = s.line_id AND p.poll_id = s.poll_id
+  WHERE p.vehicle_id IS NOT NULL
+  GROUP BY p.line_id, p.vehicle_id, s.seq, s.poll_ts
+), runs AS (
+  SELECT *, seq - row_number() OVER (PARTITION BY line_id, vehicle_id ORDER BY seq) AS run
+  FROM present
+)
+"""
+
+FIRST_PREDICTION_SQL = PRESENCE_RUNS_SQL + """
+SELECT line_id, vehicle_id, min(poll_ts) AS first_poll_ts, max(poll_ts) AS last_poll_ts,
+       CAST(count(*) AS INTEGER) AS polls, arg_min(first, seq).station AS station,
+       arg_min(first, seq).stop_id AS stop_id,
+       arg_min(first, seq).expected_arrival AS expected_arrival
+FROM runs GROUP BY line_id, vehicle_id, run
+"""
+
+SNAPSHOT_CHANGES_SQL = PRESENCE_RUNS_SQL + """
+, ends AS (
+  SELECT line_id, vehicle_id, max(seq) + 1 AS seq FROM runs GROUP BY line_id, vehicle_id, run
+)
+SELECT line_id, min(poll_ts) AS poll_ts, vehicle_id, 'appeared' AS change
+FROM runs GROUP BY line_id, vehicle_id, run
+UNION ALL
+SELECT e.line_id, s.poll_ts, e.vehicle_id, 'vanished'
+FROM ends e JOIN seqd s ON e.line_id = s.line_id AND e.seq = s.seq
+"""
+
+DETECT_STATION_ARRIVALS_SQL = f"""
+WITH preds AS ({LINE_PREDICTIONS_SQL}),
+seqd AS (
+  SELECT line_id, poll_id, poll_ts,
+         row_number() OVER (PARTITION BY line_id ORDER BY poll_ts, poll_id) AS seq
+  FROM (SELECT DISTINCT line_id, poll_id, poll_ts FROM preds)
+), present AS (
+  SELECT p.line_id, p.station, p.vehicle_id, s.seq,
+         arg_min(struct_pack(e := p.expected_arrival), p.pos) AS first
+  FROM preds p JOIN seqd s ON p.line_id = s.line_id AND p.poll_id = s.poll_id
+  WHERE p.vehicle_id IS NOT NULL
+  GROUP BY p.line_id, p.station, p.vehicle_id, s.seq
+), runs AS (
+  SELECT *, seq - row_number() OVER (PARTITION BY line_id, station, vehicle_id ORDER BY seq)
+         AS run
+  FROM present
+), episodes AS (
+  SELECT line_id, station, vehicle_id, arg_min(first, seq).e AS predicted_time,
+         max(seq) + 1 AS close_seq
+  FROM runs GROUP BY line_id, station, vehicle_id, run
+), closed AS (
+  SELECT e.line_id, e.station, e.vehicle_id, e.predicted_time, s.poll_ts AS actual_time,
+         epoch_us(s.poll_ts) // 1000000 - epoch_us(e.predicted_time) // 1000000 AS delay
+  FROM episodes e JOIN seqd s ON e.line_id = s.line_id AND e.close_seq = s.seq
+)
+SELECT line_id, station, vehicle_id, predicted_time, actual_time, CAST(delay AS BIGINT) AS delay
+FROM closed WHERE delay > -600
+"""
