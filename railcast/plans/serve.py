@@ -32,10 +32,9 @@ def predict_delay(spark: SparkSession, folder: str, model_path: str | None = Non
     return scored.select("request_id", "line", "raw", "delay")
 
 
-def latest_poll_time(spark: SparkSession, folder: str):
-    """Time of the most recent successful poll in the feed (one scalar)."""
-    feed = common.line_feed(spark, folder)
-    return feed.index.agg(F.max("poll_ts")).first()[0]
+def latest_poll_time(index: DataFrame):
+    """Time of the most recent successful poll in a poll index (one scalar)."""
+    return index.agg(F.max("poll_ts")).first()[0]
 
 
 def station_board(spark: SparkSession, folder: str, as_of: dt.datetime | None = None,
@@ -43,7 +42,7 @@ def station_board(spark: SparkSession, folder: str, as_of: dt.datetime | None =
     """Every station's board at ``as_of`` (default: the latest successful poll)."""
     t = Tables(spark, folder)
     feed = common.line_feed(spark, folder)
-    as_of = as_of or latest_poll_time(spark, folder)
+    as_of = as_of or latest_poll_time(feed.index)
     cat, pairs = common.catalog(spark, folder), common.pairs(spark, folder)
     feats = board.station_features_at(cat, pairs, t.station_places,
                                       common.crowding(spark, folder),
