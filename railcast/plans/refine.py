@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from railcast.operators import refine
 from railcast.plans import common
+from railcast.plans.network import STATION_CATALOG_SQL
 from railcast.session import shared_dir
 from railcast.sources.store import read_json_table, write_json_table
 from railcast.sources.tables import Tables
@@ -155,7 +156,8 @@ FROM arrival_log a JOIN loc
      = loc.name
 """
 
-TRAINING_TABLE_SQL = f"""
+#: Training examples keeping the stored station name beside the cleaned one.
+TRAINING_ROWS_SQL = f"""
 WITH e AS ({TRIM_OUTLIERS_SQL}),
 loc AS (
   SELECT name, min(y) AS lat, min(x) AS lon
@@ -170,7 +172,8 @@ c AS (
             AS clean
   FROM e
 )
-SELECT c.clean AS station, c.line_id AS line, c.crowding, c.status_severity, c.time_diff,
+SELECT c.station AS raw_station, c.clean AS station, c.line_id AS line, c.crowding,
+       c.status_severity, c.time_diff,
        loc.lat AS latitude, loc.lon AS longitude, w.t AS app_temperature, w.p AS precipitation,
        CAST(isodow(c.predicted_time AT TIME ZONE 'UTC') AS INTEGER) AS day,
        strftime(time_bucket(INTERVAL 30 MINUTE, c.predicted_time AT TIME ZONE 'UTC'), '%H:%M:00')
@@ -179,3 +182,20 @@ FROM c JOIN loc ON c.clean = loc.name
 JOIN w ON strftime(date_trunc('hour', c.predicted_time AT TIME ZONE 'UTC'), '%Y-%m-%dT%H:%M')
           = w.time
 """
+
+TRAINING_TABLE_SQL = f"""
+SELECT station, line, crowding, status_severity, time_diff, latitude, longitude,
+       app_temperature, precipitation, day, time
+FROM ({TRAINING_ROWS_SQL})
+"""
+
+ORDINAL_ENCODE_SQL = f"""
+WITH t AS ({TRAINING_ROWS_SQL}),
+lines AS (
+  SELECT line_id, CAST(row_number() OVER (ORDER BY line_id) AS INTEGER) AS line_no
+  FROM (SELECT DISTINCT line_id FROM stop_points)
+),
+cat AS ({STATION_CATALOG_SQL})
+SELECT t.line, lines.line_no, cat.ordinal AS station_no, t.time_diff, t.day, t.time
+FROM t LEFT JOIN lines ON t.line = lines.line_id LEFT JOIN cat ON t.raw_station = cat.station
+"""
