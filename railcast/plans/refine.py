@@ -199,3 +199,14 @@ cat AS ({STATION_CATALOG_SQL})
 SELECT t.line, lines.line_no, cat.ordinal AS station_no, t.time_diff, t.day, t.time
 FROM t LEFT JOIN lines ON t.line = lines.line_id LEFT JOIN cat ON t.raw_station = cat.station
 """
+
+SPLIT_DATASET_SQL = f"""
+WITH sizes AS (
+  SELECT n * 8 // 10 AS train, n - n * 8 // 10 AS r
+  FROM (SELECT count(*) AS n FROM ({TRAINING_TABLE_SQL}))
+)
+SELECT 'train' AS split, train AS rows FROM sizes
+UNION ALL SELECT 'test', r // 2 FROM sizes
+UNION ALL SELECT 'validation', r // 2 FROM sizes
+UNION ALL SELECT 'unused', r % 2 FROM sizes WHERE r % 2 = 1
+"""
