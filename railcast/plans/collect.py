@@ -226,3 +226,10 @@ seqd AS (
 SELECT line_id, station, vehicle_id, predicted_time, actual_time, CAST(delay AS BIGINT) AS delay
 FROM closed WHERE delay > -600
 """
+
+WRITE_ARRIVALS_SQL = """
+SELECT DISTINCT ON (line_id, station, predicted_time, actual_time, crowding, status_severity)
+       series_name, line_id, station, predicted_time, actual_time, crowding, status_severity,
+       time_diff, CAST(actual_time AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM arrival_log
+"""
