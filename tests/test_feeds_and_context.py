@@ -88,3 +88,12 @@ def test_context_is_latest_reading_at_or_before(spark):
     got = {(r.stop_id, r.actual_time.second + 60 * r.actual_time.minute): r.crowding
            for r in context.attach_crowding(arrivals, readings, "actual_time").collect()}
     assert got == {("s1", 100): 0.3, ("s1", 5): None, ("s2", 100): None}
+
+
+def test_copies_of_empty_and_rejected_polls_count_once(spark):
+    rows = poll_rows({0: [("A", "X", 100), ("B", "Y", 200)], 10: [], 20: None})
+    rows += [rows[0], rows[1], rows[1], rows[2], rows[2]]  # every poll landed again
+    parsed = feeds.line_predictions(spark.createDataFrame(rows, POLL_DDL))
+    got = sorted((r.poll_id, r.pos, r.vehicle_id) for r in parsed.rows.collect())
+    assert got == [(0, 0, "A"), (0, 1, "B"), (1, None, None)]
+    assert [(r.poll_id, r.reason) for r in parsed.quarantine.collect()] == [(2, "not_array")]
