@@ -233,3 +233,24 @@ SELECT DISTINCT ON (line_id, station, predicted_time, actual_time, crowding, sta
        time_diff, CAST(actual_time AT TIME ZONE 'UTC' AS DATE) AS event_date
 FROM arrival_log
 """
+
+#: Kept repeats per (series, predicted time): the first, then the next at least an hour
+#: after the last kept one, found step by step with a recursive query.
+DEDUPE_ARRIVALS_SQL = """
+WITH RECURSIVE t AS (
+  SELECT DISTINCT series_name, predicted_time, epoch_us(actual_time) // 1000000 AS s
+  FROM arrival_log
+), kept(series_name, predicted_time, s) AS (
+  SELECT series_name, predicted_time, min(s) FROM t GROUP BY series_name, predicted_time
+  UNION ALL
+  SELECT k.series_name, k.predicted_time,
+         (SELECT min(t.s) FROM t WHERE t.series_name = k.series_name
+            AND t.predicted_time IS NOT DISTINCT FROM k.predicted_time AND t.s >= k.s + 3600)
+  FROM kept k WHERE k.s IS NOT NULL
+)
+SELECT DISTINCT ON (a.series_name, a.predicted_time, a.actual_time)
+       a.series_name, a.predicted_time, a.actual_time, a.time_diff
+FROM arrival_log a JOIN kept k
+  ON a.series_name = k.series_name AND a.predicted_time IS NOT DISTINCT FROM k.predicted_time
+ AND epoch_us(a.actual_time) // 1000000 = k.s
+"""
