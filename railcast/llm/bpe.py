@@ -240,13 +240,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(scan, "doc_id long, ids array<int>, decoded string")
 
 
-def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Digests of the ids, and of the decoded text, of every document.
+def standing_vocabulary() -> Vocabulary:
+    """word_bpe_49k.json in the folder that the environment variable TOKENIZER_DIR names."""
+    return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
-    ``vocabulary`` defaults to word_bpe_49k.json in the folder that the
-    environment variable TOKENIZER_DIR names.
-    """
-    known = Vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the ids, and of the decoded text, of every document."""
+    known = standing_vocabulary()
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return decode(encode(docs, known), known).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),

@@ -10,6 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,6 +123,22 @@ def _joined(spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     yield start, end
 
 
+def _item_blocks(benchmark: DataFrame, rate: float) -> Iterator[Broadcast[Items]]:
+    """The benchmark as broadcasts of about ``BLOCK_ITEMS`` items at most."""
+    known = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where(
+        "text is not null").distinct()
+    blocks = -(-known.count() // BLOCK_ITEMS)
+    for block in range(blocks):
+        items = Items(rate)
+        mine = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
+        for row in known.where(mine).sort("item_id", "text").toLocalIterator():
+            items.add(row["item_id"], row["text"])
+        yield benchmark.sparkSession.sparkContext.broadcast(items.index())
+
+
+LEAKS = "doc_id long, item_id long, edits int, end_word int, item_words int"
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = 0.2) -> DataFrame:
     """Find benchmark items that stand in documents, whole and with few changes.
 
@@ -138,31 +155,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = 0.2) -> Data
     broadcast in blocks of bounded size, with one pass over the documents each.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    known = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where(
-        "text is not null").distinct()
-    blocks = -(-known.count() // BLOCK_ITEMS) or 1
-    schema = "doc_id long, item_id long, edits int, end_word int, item_words int"
-
-    def passed(block: int) -> DataFrame:
-        items = Items(rate)
-        mine = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
-        for row in known.where(mine).sort("item_id", "text").toLocalIterator():
-            items.add(row["item_id"], row["text"])
-        shared = docs.sparkSession.sparkContext.broadcast(items.index())
 
+    def search(items: Broadcast[Items]) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(key, *match) for key, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                        for match in shared.value.matches(text.as_py())]
+                        for match in items.value.matches(text.as_py())]
                 columns = list(zip(*rows)) or [()] * 5
                 kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(columns, kinds)],
                     ["doc_id", "item_id", "edits", "end_word", "item_words"])
+        return docs.mapInArrow(scan, LEAKS)
+
+    found = [search(items) for items in _item_blocks(benchmark, rate)]
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], LEAKS)
 
-        return docs.mapInArrow(scan, schema)
 
-    return reduce(DataFrame.union, map(passed, range(blocks)))
+def without_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = 0.2) -> DataFrame:
+    """The rows of ``docs``, with all columns, in which ``find_leaks`` finds nothing.
+
+    Rows are dropped where they are read, so no text is shuffled.
+    """
+    at = docs.columns.index("text")
+
+    def clean(docs: DataFrame, items: Broadcast[Items]) -> DataFrame:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([not items.value.matches(t.as_py()) for t in batch.column(at)], pa.bool_()))
+        return docs.mapInArrow(scan, docs.schema)
+
+    return reduce(clean, _item_blocks(benchmark, rate), docs)
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,6 +141,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def keep_first(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """``docs``, with all columns, without the near duplicates of a smaller doc_id.
+
+    Rows that repeat a doc_id are one document and stay or go together.  Rows
+    with a null doc_id stay.
+    """
+    later = near_duplicates(docs, shingle, max_bits).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+
+
 def document_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all ``documents``."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
