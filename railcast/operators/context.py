@@ -1,19 +1,23 @@
 """Context of an arrival: crowding at the stop and severity of the line.
 
 Context readings are joined "as of" the event: the latest reading at or
-before it.  The as-of join is bucketed by day, so the hub stop or a busy
+before it.  The as-of join is bucketed by half hour, so the hub stop or a busy
 line does not concentrate in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railcast.functions.times import epoch_seconds
 from railcast.operators.asof import asof_join
+from railcast.operators.stages import materialize
 
-MICROS_PER_DAY = 86_400_000_000
+#: Width of the time buckets that spread a busy key over many tasks.
+MICROS_PER_BUCKET = 1_800_000_000
 #: Refresh periods of the sample-and-hold context, in seconds.
 CROWDING_REFRESH_SECONDS = 45
 SEVERITY_REFRESH_SECONDS = 75
@@ -41,7 +45,7 @@ def attach_crowding(events: DataFrame, readings: DataFrame, at: str,
                             "reading_id", F.col("crowding").alias(name))
     return asof_join(events.withColumn("_at", F.unix_micros(at)), right, on=[stop_col],
                      left_time="_at", right_time="_obs", columns=[name],
-                     tiebreak=["reading_id"], bucket_width=MICROS_PER_DAY).drop("_at")
+                     tiebreak=["reading_id"], bucket_width=MICROS_PER_BUCKET).drop("_at")
 
 
 def attach_severity(events: DataFrame, severity: DataFrame, at: str,
@@ -53,7 +57,7 @@ def attach_severity(events: DataFrame, severity: DataFrame, at: str,
                      "snapshot_id", F.col("mean_severity").alias(name)))
     return asof_join(events.withColumn("_at", F.unix_micros(at)), right, on=[line_col],
                      left_time="_at", right_time="_obs", columns=[name],
-                     tiebreak=["snapshot_id"], bucket_width=MICROS_PER_DAY).drop("_at")
+                     tiebreak=["snapshot_id"], bucket_width=MICROS_PER_BUCKET).drop("_at")
 
 
 def enrich_context(arrivals: DataFrame, crowding: DataFrame, severity: DataFrame) -> DataFrame:
@@ -62,36 +66,36 @@ def enrich_context(arrivals: DataFrame, crowding: DataFrame, severity: DataFrame
     return attach_severity(with_crowding, severity, "actual_time")
 
 
-def refresh_instants(polls: DataFrame, key: list[str], period: int, flag: str) -> DataFrame:
-    """Sample-and-hold refresh flags over each key's ordered poll times.
+def held_since(times: np.ndarray, period: int) -> np.ndarray:
+    """For each of the ascending ``times``, the last refresh at or before it.
 
-    A poll refreshes when ``period`` seconds have passed since the last
-    refresh.  A poll at least ``period`` after the previous poll always
-    refreshes, which cuts each key's polls into independent segments; the
-    sequential rule is folded per segment.
+    The first time refreshes, and then the first one ``period`` or more after
+    the last refresh.  Each refresh is found by binary search.
     """
-    w = Window.partitionBy(*key).orderBy("_secs")
-    staged = polls.withColumn("_secs", epoch_seconds(F.col("poll_ts")))
-    staged = staged.withColumn("_gap", F.col("_secs") - F.lag("_secs").over(w))
-    staged = staged.withColumn(
-        "_seg", F.sum(F.when(F.col("_gap").isNull() | (F.col("_gap") >= period), 1)
-                      .otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    grouped = staged.groupBy(*key, "_seg").agg(F.array_sort(F.collect_list("_secs")).alias("t"))
-    head = F.col("t")[0]
-    init = F.struct(head.alias("last"),
-                    F.array(F.struct(head.alias("secs"), head.alias("at"))).alias("out"))
-
-    def step(acc, t):
-        due = t - acc["last"] >= period
-        last = F.when(due, t).otherwise(acc["last"])
-        return F.struct(last.alias("last"),
-                        F.array_append(acc["out"], F.struct(t.alias("secs"),
-                                                            last.alias("at"))).alias("out"))
-
-    folded = grouped.select(*key, F.explode(F.aggregate(
-        F.slice("t", 2, F.size("t")), init, step, lambda acc: acc["out"])).alias("r"))
-    return folded.select(*key, F.col("r.secs").alias("_secs"),
-                         F.col("r.at").alias(f"{flag}_at"))
+    at = 0
+    starts = []
+    while at < len(times):
+        starts.append(at)
+        at = int(np.searchsorted(times, times[at] + period))
+    return np.repeat(times[starts], np.diff([*starts, len(times)]))
+
+
+def refresh_instants(polls: DataFrame, key: list[str], periods: dict[str, int]) -> DataFrame:
+    """Add to each poll of a key the time of its last refresh, one column per period.
+
+    The rule is sequential within a key, so a task takes one key's poll times
+    (16 bytes each) at a time; time grows in line with the polls.
+    """
+    times = polls.select(*key, epoch_seconds(F.col("poll_ts")).alias("_secs")).distinct()
+
+    def hold(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("_secs", ignore_index=True)
+        return frame.assign(**{name: held_since(frame["_secs"].to_numpy(), period)
+                               for name, period in periods.items()})
+
+    columns = ", ".join(f"{name} long" for name in ("_secs", *periods))
+    kinds = ", ".join(f"{name} {kind}" for name, kind in times.dtypes if name in key)
+    return times.groupBy(*key).applyInPandas(hold, f"{kinds}, {columns}")
 
 
 def throttled_context(station_polls: DataFrame, crowding: DataFrame, severity: DataFrame,
@@ -103,10 +107,8 @@ def throttled_context(station_polls: DataFrame, crowding: DataFrame, severity: D
     """
     key = ["line_id", "stop_id"]
     polls = station_polls.select(*key, "poll_ts").distinct()
-    c = refresh_instants(polls, key, crowding_period, "crowd")
-    s = refresh_instants(polls, key, severity_period, "sev")
-    staged = (polls.withColumn("_secs", epoch_seconds(F.col("poll_ts")))
-              .join(c, [*key, "_secs"]).join(s, [*key, "_secs"]))
+    held = materialize(refresh_instants(polls, key, {"crowd_at": crowding_period, "sev_at": severity_period}))
+    staged = polls.withColumn("_secs", epoch_seconds(F.col("poll_ts"))).join(held, [*key, "_secs"])
     crowd_at = staged.select(*key, F.col("crowd_at")).distinct().withColumn(
         "_t", F.timestamp_seconds("crowd_at"))
     crowd_at = attach_crowding(crowd_at, crowding, "_t").drop("_t")

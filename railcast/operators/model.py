@@ -1,8 +1,8 @@
 """Delay regressors on MLlib: fit, tune, refit, evaluate, save and score.
 
 The search is a small successive-halving loop (every setting with a short
-budget, the better half again with the full budget) over linear and
-gradient-boosted regressors.  Every finished trial is appended to a trial
+budget, the better half again with the full budget) over settings of
+boosted trees.  Every finished trial is appended to a trial
 log, and a restarted search skips settings already logged.  Each trial is
 one distributed MLlib fit; only the list of settings lives on the driver.
 """
@@ -12,9 +12,11 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -25,39 +27,88 @@ from railcast.sources.store import path_exists
 TRIAL_SCHEMA = StructType([StructField("trial_id", StringType()),
                            StructField("settings", StringType()),
                            StructField("val_mae", DoubleType())])
-#: Default search space and budgets (rounds = trees or solver iterations).
+#: Default search space and budgets (rounds = trees).
 DEFAULT_SETTINGS = (
-    {"family": "linear", "regParam": 0.0},
-    {"family": "linear", "regParam": 1.0},
-    {"family": "gbt", "maxDepth": 3, "stepSize": 0.1},
-    {"family": "gbt", "maxDepth": 5, "stepSize": 0.3},
+    {"family": "trees", "maxDepth": 2, "stepSize": 0.3, "clip": 60.0},
+    {"family": "trees", "maxDepth": 4, "stepSize": 0.3, "clip": 60.0},
+    {"family": "trees", "maxDepth": 2, "stepSize": 0.5, "clip": 180.0},
+    {"family": "trees", "maxDepth": 4, "stepSize": 0.5, "clip": 180.0},
 )
-SEARCH_BUDGETS = (5, 20)
+SEARCH_BUDGETS = (4, 12)
 REFIT_ROUNDS = 50
 PATIENCE = 2
 
 
-def regressor(settings: dict, rounds: int):
-    """An MLlib regressor of ``label`` on ``features`` minimising squared error.
+def regressor(settings: dict, rounds: int) -> LinearRegression:
+    """A linear regressor of ``label`` on ``features`` minimising squared error.
 
-    Linear models iterate with L-BFGS, so ``rounds`` is a budget the search
-    can halve; ``solver="normal"`` instead solves the regularised least
-    squares exactly in one pass (L2 only, at most 4,096 features).
+    It iterates at most ``rounds`` times and takes any number of features.
     """
-    family = settings.get("family", "linear")
-    if family == "linear":
-        return LinearRegression(featuresCol="features", labelCol="label",
-                                predictionCol="prediction", maxIter=rounds,
-                                regParam=float(settings.get("regParam", 0.0)),
-                                elasticNetParam=float(settings.get("elasticNetParam", 0.0)),
-                                solver=settings.get("solver", "l-bfgs"))
-    if family == "gbt":
-        return GBTRegressor(featuresCol="features", labelCol="label",
-                            predictionCol="prediction", maxIter=rounds,
-                            maxDepth=int(settings.get("maxDepth", 5)),
-                            stepSize=float(settings.get("stepSize", 0.1)),
-                            lossType="squared", seed=int(settings.get("seed", 7)))
-    raise ValueError(f"unknown model family {family!r}")
+    return LinearRegression(featuresCol="features", labelCol="label", predictionCol="prediction",
+                            maxIter=rounds, regParam=float(settings.get("regParam", 0.0)),
+                            elasticNetParam=float(settings.get("elasticNetParam", 0.0)), solver="l-bfgs")
+
+
+class Boosted(NamedTuple):
+    """A boosted model, the validation errors after each round, and the round it keeps."""
+
+    model: PipelineModel
+    losses: list[float]
+    best: int
+
+
+def boost(train: DataFrame, settings: dict, rounds: int, validation: DataFrame | None = None,
+          patience: int = PATIENCE) -> Boosted:
+    """Boost small trees from the median label, one round at a time.
+
+    Each tree fits what is left of the labels, cut to ``clip`` seconds, so that
+    the few very long delays don't pull all predictions up and the absolute
+    error stays small.  With ``validation`` rows, training stops after
+    ``patience`` rounds without a lower squared error there, and the trees up to
+    the best round are kept.
+    """
+    step, clip = float(settings.get("stepSize", 0.3)), float(settings.get("clip", 60.0))
+    start = train.agg(F.percentile_approx("label", 0.5, 10_000)).first()[0] or 0.0
+    trees: list = []
+    losses: list[float] = []
+    best = stale = 0
+    known = train.select("label", "features").withColumn("_sum", F.lit(float(start)))
+    probe = validation.select("label", "features").withColumn("_sum", F.lit(float(start))) if validation is not None else None
+
+    def grown(frame: DataFrame, tree) -> DataFrame:
+        name = tree.getPredictionCol()
+        return tree.transform(frame).withColumn("_sum", F.col("_sum") + step * F.col(name)).drop(name)
+
+    while len(trees) < rounds:
+        left = F.least(F.greatest(F.col("label") - F.col("_sum"), F.lit(-clip)), F.lit(clip))
+        tree = DecisionTreeRegressor(
+            featuresCol="features", labelCol="_left", predictionCol=f"_tree{len(trees)}",
+            maxDepth=int(settings.get("maxDepth", 3)), seed=7).fit(known.withColumn("_left", left))
+        trees.append(tree)
+        known = grown(known, tree)
+        if probe is None:
+            best = len(trees)
+            continue
+        probe = grown(probe, tree)
+        error = F.col("label") - F.col("_sum")
+        loss = probe.agg(F.avg(error * error)).first()[0]
+        losses.append(float("inf") if loss is None else loss)
+        if not best or losses[-1] < losses[best - 1]:
+            best, stale = len(losses), 0
+        else:
+            stale += 1
+            if stale >= patience:
+                break
+    total = " + ".join(tree.getPredictionCol() for tree in trees[:best])
+    added = SQLTransformer(statement=f"SELECT *, {float(start)!r}D + {step!r}D * ({total}) AS prediction FROM __THIS__")
+    return Boosted(PipelineModel(stages=[*trees[:best], added]), losses, best)
+
+
+def fit(settings: dict, rounds: int, train: DataFrame) -> Model:
+    """Fit the model family that ``settings`` name."""
+    if settings.get("family") == "trees":
+        return boost(train, settings, rounds).model
+    return regressor(settings, rounds).fit(train)
 
 
 def evaluate(scored: DataFrame, split_col: str = "split") -> DataFrame:
@@ -102,7 +153,7 @@ def tune(spark: SparkSession, train: DataFrame, validation: DataFrame, trials_pa
         for s in candidates:
             tid = trial_id(s, budget)
             if tid not in finished:
-                model = regressor(s, budget).fit(train)
+                model = fit(s, budget, train)
                 mae = _mae(model, validation)
                 spark.createDataFrame(
                     [(tid, json.dumps({**s, "rounds": budget}, sort_keys=True), mae)],
@@ -122,57 +173,19 @@ def best_trials(trials: DataFrame, k: int = 2) -> DataFrame:
             .filter(F.col("rank") <= k).select("rank", "trial_id", "val_mae", "settings"))
 
 
-def early_stop_curve(losses: list[float], patience: int = PATIENCE) -> tuple[list[float], int]:
-    """Truncate a per-round validation loss curve at the stopping round.
-
-    Training stops once ``patience`` consecutive rounds bring no improvement;
-    returns the rounds run and the 1-based best round among them.
-    """
-    best, best_round, stale, run = float("inf"), 0, 0, []
-    for i, loss in enumerate(losses, start=1):
-        run.append(loss)
-        if loss < best:
-            best, best_round, stale = loss, i, 0
-        else:
-            stale += 1
-            if stale >= patience:
-                break
-    return run, best_round
-
-
 def refit_best(spark: SparkSession, settings: dict, train: DataFrame, validation: DataFrame,
                max_rounds: int = REFIT_ROUNDS, patience: int = PATIENCE):
     """Refit with a larger budget and early stopping; returns (model, rounds table)."""
-    if settings.get("family") == "gbt":
-        full = regressor(settings, max_rounds).fit(train)
-        losses = [float(x) for x in full.evaluateEachIteration(validation, "squared")]
-        run, best = early_stop_curve(losses, patience)
-        model = regressor(settings, best).fit(train) if best < max_rounds else full
-    else:
-        run, best_loss, best, stale = [], float("inf"), 0, 0
-        models = {}
-        for r in range(1, max_rounds + 1):
-            m = regressor(settings, r).fit(train)
-            row = evaluate(m.transform(validation).withColumn("split", F.lit("v"))).first()
-            loss = row["mse"] if row else float("inf")
-            run.append(loss)
-            models[r] = m
-            if loss < best_loss:
-                best_loss, best, stale = loss, r, 0
-            else:
-                stale += 1
-                if stale >= patience:
-                    break
-        model = models[best]
+    boosted = boost(train, settings, max_rounds, validation, patience)
     rounds = spark.createDataFrame(
-        [(i, float(v), i == best) for i, v in enumerate(run, start=1)],
+        [(i, v, i == boosted.best) for i, v in enumerate(boosted.losses, start=1)],
         "round int, val_mse double, kept boolean")
-    return model, rounds
+    return boosted.model, rounds
 
 
 def full_model(encoders: PipelineModel, model) -> PipelineModel:
     """Encoders and regressor as one unit that scores raw example rows."""
-    return PipelineModel(stages=[*encoders.stages, model])
+    return PipelineModel(stages=[*encoders.stages, *getattr(model, "stages", [model])])
 
 
 def save_model(pipeline: PipelineModel, path: str) -> None:

@@ -109,7 +109,7 @@ def collect_station_arrivals(spark: SparkSession, folder: str,
     enriched = asof_join(arrivals.withColumn("_at", F.unix_micros("actual_time")), held,
                          on=["line_id", "stop_id"], left_time="_at", right_time="_pt",
                          columns=["crowding", "status_severity"],
-                         bucket_width=context.MICROS_PER_DAY).drop("_at")
+                         bucket_width=context.MICROS_PER_BUCKET).drop("_at")
     return _write_and_read(store_rows(enriched),
                            store or shared_dir(spark, "station_arrival_store"))
 

@@ -22,8 +22,16 @@ def live_features(spark: SparkSession, folder: str) -> DataFrame:
     return feats.select("request_id", *board.FEATURE_COLUMNS)
 
 
+#: Models that this process has saved, by application and table folder.
+_SAVED: dict[tuple[str, str], str] = {}
+
+
 def _model(spark: SparkSession, folder: str, model_path: str | None):
-    return model.load_model(model_path or save_default_model(spark, folder))
+    """The given model, or one that is trained for the folder once and then only loaded."""
+    key = (spark.sparkContext.applicationId, folder)
+    if not model_path and key not in _SAVED:
+        _SAVED[key] = save_default_model(spark, folder)
+    return model.load_model(model_path or _SAVED[key])
 
 
 def predict_delay(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:

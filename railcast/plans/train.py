@@ -15,9 +15,8 @@ from railcast.plans.refine import TRAINING_TABLE_SQL, labelled_examples, trainin
 from railcast.session import shared_dir
 
 SCORED_SPLITS = ("train", "test", "validation")
-#: Settings of the quick model used when a plan needs some fitted model: ridge
-#: regression solved exactly in one pass over the data.
-DEFAULT_MODEL = {"family": "linear", "regParam": 0.1, "solver": "normal"}
+#: Settings of the quick model used when a plan needs some fitted model.
+DEFAULT_MODEL = {"family": "linear", "regParam": 0.1}
 DEFAULT_ROUNDS = 20
 
 
@@ -64,7 +63,7 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_default(prep: Prepared, settings: dict = DEFAULT_MODEL, rounds: int = DEFAULT_ROUNDS):
-    return model.regressor(settings, rounds).fit(prep.split("train"))
+    return model.fit(settings, rounds, prep.split("train"))
 
 
 def score_splits(fitted, encoded: DataFrame) -> DataFrame:
@@ -102,7 +101,7 @@ def best_trials(spark: SparkSession, folder: str, k: int = 2,
 
 def _best_settings(trials: DataFrame) -> dict:
     best = model.best_trials(trials, 1).first()
-    settings = json.loads(best["settings"]) if best else dict(DEFAULT_MODEL)
+    settings = json.loads(best["settings"]) if best else dict(model.DEFAULT_SETTINGS[0])
     settings.pop("rounds", None)
     return settings
 
@@ -160,6 +159,22 @@ def train_delay_model(spark: SparkSession, folder: str, out: str | None = None)
     scored = reloaded.transform(prep.labelled.filter(F.col("split").isin(*SCORED_SPLITS)))
     return model.evaluate(scored)
 
+
+def delay_by_slot(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored delays per line, weekday and half-hour slot: what the model learns to reproduce."""
+    return training_table(spark, folder).groupBy("line", "day", "time").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.avg("time_diff").alias("mean_delay"),
+        F.percentile("time_diff", F.lit(0.5)).alias("median_delay"),
+        F.percentile("time_diff", F.lit(0.9)).alias("p90_delay"))
+
+
+DELAY_BY_SLOT_SQL = f"""
+WITH t AS ({TRAINING_TABLE_SQL})
+SELECT line, day, time, count(*) AS arrivals, avg(time_diff) AS mean_delay,
+       quantile_cont(time_diff, 0.5) AS median_delay, quantile_cont(time_diff, 0.9) AS p90_delay
+FROM t GROUP BY line, day, time
+"""
+
 STANDARDIZE_SQL = f"""
 WITH t AS ({TRAINING_TABLE_SQL}),
 s AS (

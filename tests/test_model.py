@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from railcast.operators import features, model, refine
@@ -67,10 +68,36 @@ def test_model_beats_mean_and_survives_reload(spark, examples, out_dir):
     assert a == b
 
 
-def test_early_stop_curve():
-    run, best = model.early_stop_curve([5.0, 4.0, 4.5, 3.0, 3.1, 3.2, 1.0])
-    assert run == [5.0, 4.0, 4.5, 3.0, 3.1, 3.2] and best == 4
-
+def test_boosting_stops_after_two_rounds_without_gain(spark, examples):
+    encoded = features.encoder_pipeline().fit(examples).transform(examples)
+    train, probe = (encoded.filter(F.col("split") == s) for s in ("train", "validation"))
+    settings = {"family": "trees", "maxDepth": 3, "stepSize": 1.0, "clip": 500.0}
+    fitted = model.boost(train, settings, 30, probe)
+    losses = fitted.losses
+    assert fitted.best == losses.index(min(losses)) + 1
+    assert len(losses) == min(30, fitted.best + 2) and len(losses) < 30
+    error = model.evaluate(fitted.model.transform(probe)).first()
+    assert error["mse"] == pytest.approx(min(losses))
+    base = model.mean_baseline(train, probe).first()
+    assert error["mae"] < base["mae"]
+
+
+def test_a_restarted_search_repeats_no_trial(spark, examples, out_dir, monkeypatch):
+    encoded = features.encoder_pipeline().fit(examples).transform(examples)
+    train, probe = (encoded.filter(F.col("split") == s) for s in ("train", "validation"))
+    settings = model.DEFAULT_SETTINGS[:2]
+    first = model.tune(spark, train, probe, f"{out_dir}/trials", settings, (1, 2)).collect()
+    assert len(first) == 3
+    monkeypatch.setattr(model, "fit", None)
+    again = model.tune(spark, train, probe, f"{out_dir}/trials", settings, (1, 2)).collect()
+    assert sorted(again) == sorted(first)
+
+
+def test_linear_model_takes_more_than_4096_features(spark):
+    rows = [(float(i % 7), Vectors.sparse(5000, {i: 1.0, 4999: float(i % 7)})) for i in range(60)]
+    data = spark.createDataFrame(rows, ["label", "features"])
+    scored = model.fit({"family": "linear", "regParam": 0.1}, 20, data).transform(data)
+    assert scored.filter(F.abs(F.col("label") - F.col("prediction")) < 1).count() == 60
 
 def test_predictions_truncate_toward_zero(spark, examples, out_dir):
     train = examples.filter(F.col("split") == "train")
