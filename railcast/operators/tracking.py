@@ -211,3 +211,24 @@ def detect_station_arrivals(predictions: DataFrame, index: DataFrame,
     return arrivals.select("line_id", "station", "vehicle_id", "stop_id",
                            F.col("expected_arrival").alias("predicted_time"),
                            "actual_time", "delay")
+
+
+def countdown_errors(predictions: DataFrame, index: DataFrame,
+                     cancel_seconds: int = CANCEL_SECONDS) -> DataFrame:
+    """Every prediction of a train that arrived, with its ``error`` in seconds.
+
+    A prediction belongs to the arrival that ends its unbroken run of polls.  The
+    error is positive when the train came later than announced.
+    """
+    key = ["line_id", "station", "vehicle_id"]
+    runs = presence_runs(presence(predictions, index, key), key)
+    ended = _close(runs.select(*key, "first_seq", "last_seq", F.col("first.expected_arrival").alias("expected_arrival"),
+                               (F.col("last_seq") + 1).alias("close_seq")), index)
+    arrived = ended.filter(F.col("delay") > -cancel_seconds).withColumn("run_start", F.col("first_seq"))
+    shown = (predictions.filter("vehicle_id is not null and time_to_station is not null and expected_arrival is not null")
+             .join(index.select("line_id", "poll_id", "poll_seq"), ["line_id", "poll_id"])
+             .select(*key, "poll_seq", "time_to_station", "expected_arrival"))
+    matched = asof_join(shown, arrived, on=key, left_time="poll_seq", right_time="run_start",
+                        columns=["last_seq", "actual_time"], bucket_width=RUN_CHUNK)
+    return matched.filter(F.col("poll_seq") <= F.col("last_seq")).withColumn(
+        "error", epoch_seconds(F.col("actual_time")) - epoch_seconds(F.col("expected_arrival")))

@@ -51,6 +51,15 @@ def detect_station_arrivals(spark: SparkSession, folder: str) -> DataFrame:
         "line_id", "station", "vehicle_id", "predicted_time", "actual_time", "delay")
 
 
+def countdown_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the board's countdown can be trusted, per line and minutes shown."""
+    feed = common.line_feed(spark, folder)
+    minutes = F.floor(F.col("time_to_station") / 60).cast("int").alias("minutes")
+    return tracking.countdown_errors(feed.predictions, feed.index).groupBy("line_id", minutes).agg(
+        F.count(F.lit(1)).alias("predictions"), F.avg("error").alias("mean_error"),
+        F.avg(F.abs("error")).alias("mean_abs_error"))
+
+
 def enrich_context(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals with the stop's crowding and the line's severity at arrival."""
     arrivals = detect_arrivals(spark, folder)
@@ -88,11 +97,18 @@ def _write_and_read(rows: DataFrame, store: str) -> DataFrame:
 
 
 def collect_arrivals(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Detect, enrich and append arrivals to the store; returns the stored rows."""
-    arrivals = detect_arrivals(spark, folder)
+    """Detect, enrich and append arrivals to the store; returns the stored rows.
+
+    Polls that can't be read are appended, with the reason, to a table beside
+    the store whose name ends in ``-rejected``.
+    """
+    store = store or shared_dir(spark, "arrival_store")
+    feed = common.line_feed(spark, folder)
+    feed.quarantine.write.mode("append").parquet(f"{store}-rejected")
+    arrivals = tracking.detect_arrivals(feed.predictions, feed.index)
     enriched = context.enrich_context(arrivals, common.crowding(spark, folder),
                                       common.severity(spark, folder))
-    return _write_and_read(store_rows(enriched), store or shared_dir(spark, "arrival_store"))
+    return _write_and_read(store_rows(enriched), store)
 
 
 def collect_station_arrivals(spark: SparkSession, folder: str,
@@ -227,6 +243,42 @@ SELECT line_id, station, vehicle_id, predicted_time, actual_time, CAST(delay AS
 FROM closed WHERE delay > -600
 """
 
+COUNTDOWN_ACCURACY_SQL = f"""
+WITH preds AS ({LINE_PREDICTIONS_SQL}),
+seqd AS (
+  SELECT line_id, poll_id, poll_ts,
+         row_number() OVER (PARTITION BY line_id ORDER BY poll_ts, poll_id) AS seq
+  FROM (SELECT DISTINCT line_id, poll_id, poll_ts FROM preds)
+), present AS (
+  SELECT p.line_id, p.station, p.vehicle_id, s.seq,
+         arg_min(struct_pack(e := p.expected_arrival), p.pos) AS first
+  FROM preds p JOIN seqd s ON p.line_id = s.line_id AND p.poll_id = s.poll_id
+  WHERE p.vehicle_id IS NOT NULL
+  GROUP BY p.line_id, p.station, p.vehicle_id, s.seq
+), runs AS (
+  SELECT *, seq - row_number() OVER (PARTITION BY line_id, station, vehicle_id ORDER BY seq)
+         AS run
+  FROM present
+), episodes AS (
+  SELECT line_id, station, vehicle_id, arg_min(first, seq).e AS predicted_time,
+         min(seq) AS start_seq, max(seq) + 1 AS close_seq
+  FROM runs GROUP BY line_id, station, vehicle_id, run
+), closed AS (
+  SELECT e.line_id, e.station, e.vehicle_id, e.start_seq, e.close_seq, s.poll_ts AS actual_time,
+         epoch_us(s.poll_ts) // 1000000 - epoch_us(e.predicted_time) // 1000000 AS delay
+  FROM episodes e JOIN seqd s ON e.line_id = s.line_id AND e.close_seq = s.seq
+), shown AS (
+  SELECT p.line_id, CAST(floor(p.time_to_station / 60.0) AS INTEGER) AS minutes,
+         epoch_us(c.actual_time) // 1000000 - epoch_us(p.expected_arrival) // 1000000 AS error
+  FROM preds p JOIN seqd s ON p.line_id = s.line_id AND p.poll_id = s.poll_id
+  JOIN closed c ON p.line_id = c.line_id AND p.station IS NOT DISTINCT FROM c.station
+    AND p.vehicle_id = c.vehicle_id AND s.seq >= c.start_seq AND s.seq < c.close_seq
+  WHERE c.delay > -600 AND p.time_to_station IS NOT NULL AND p.expected_arrival IS NOT NULL
+)
+SELECT line_id, minutes, count(*) AS predictions, avg(error) AS mean_error, avg(abs(error)) AS mean_abs_error
+FROM shown GROUP BY line_id, minutes
+"""
+
 WRITE_ARRIVALS_SQL = """
 SELECT DISTINCT ON (line_id, station, predicted_time, actual_time, crowding, status_severity)
        series_name, line_id, station, predicted_time, actual_time, crowding, status_severity,

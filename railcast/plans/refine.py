@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from railcast.operators import refine
 from railcast.plans import common
+from railcast.plans.feeds import LINE_PREDICTIONS_SQL
 from railcast.plans.network import STATION_CATALOG_SQL
 from railcast.session import shared_dir
+from railcast.sources.feeds import parse_line_polls
 from railcast.sources.store import read_json_table, write_json_table
 from railcast.sources.tables import Tables
 
@@ -99,15 +101,65 @@ def split_roundtrip(spark: SparkSession, folder: str, out: str | None = None) ->
 def refine_history(spark: SparkSession, folder: str, out: str | None = None,
                    as_of: dt.datetime = refine.DEFAULT_AS_OF, days: int = refine.DEFAULT_DAYS,
                    seed: int = refine.SPLIT_SEED) -> DataFrame:
-    """Refine job: labelled examples written per split (unused row included), read back."""
-    examples = training_examples(spark, folder, as_of, days).rows
-    labelled = refine.split_dataset(examples, seed)
-    path = write_splits(labelled, out or shared_dir(spark, "refined"),
+    """Refine job: labelled examples written per split (unused row included), read back.
+
+    Events without one location or one weather hour are appended, with the
+    reason, to a table beside the output whose name ends in ``-rejected``.
+    """
+    out = out or shared_dir(spark, "refined")
+    examples = training_examples(spark, folder, as_of, days)
+    examples.quarantine.write.mode("append").parquet(f"{out}-rejected")
+    labelled = refine.split_dataset(examples.rows, seed)
+    path = write_splits(labelled, out,
                         splits=(*SPLITS, "unused"))
     back = read_splits(spark, path, labelled.schema)
     return back.select(*refine.EXAMPLE_COLUMNS, "split")
 
 
+def series_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions and arrivals of every line/station series, and why refining would drop it.
+
+    A series with neither is silent; it stays in the result.
+    """
+    t = Tables(spark, folder)
+    series = ["line_id", "station"]
+    nothing = {"predictions": F.lit(0), "arrivals": F.lit(0), "catalogued": F.lit(0),
+               "actual_time": F.lit(None).cast("timestamp")}
+
+    def counted(rows: DataFrame, column: str) -> DataFrame:
+        return rows.select(*series, *[
+            (F.lit(1) if name == column else F.col(name) if name in rows.columns else other).alias(name)
+            for name, other in nothing.items()])
+
+    seen = (counted(common.pairs(spark, folder), "catalogued")
+            .unionByName(counted(t.arrival_log.distinct(), "arrivals"))
+            .unionByName(counted(parse_line_polls(t.line_polls).rows.filter("station is not null"), "predictions"))
+            .groupBy(*series).agg(F.sum("predictions").alias("predictions"), F.sum("arrivals").alias("arrivals"),
+                                  F.max("actual_time").alias("last_arrival"), F.max("catalogued").alias("known")))
+    located = refine.enrich_location(seen, t.station_places)
+    kept = located.rows.withColumn("reason", F.lit(None).cast("string"))
+    return kept.select(*seen.columns, "reason").unionByName(located.quarantine.select(*seen.columns, "reason")).select(
+        *series, "predictions", "arrivals", "last_arrival",
+        F.when(F.col("known") == 0, "not_catalogued").otherwise(F.col("reason")).alias("problem"))
+
+
+SERIES_COVERAGE_SQL = f"""
+WITH preds AS ({LINE_PREDICTIONS_SQL}),
+p AS (SELECT line_id, station, count(*) AS n FROM preds WHERE station IS NOT NULL GROUP BY ALL),
+a AS (SELECT line_id, station, count(*) AS n, max(actual_time) AS latest
+      FROM (SELECT DISTINCT * FROM arrival_log) GROUP BY ALL),
+c AS (SELECT DISTINCT line_id, common_name AS station FROM stop_points WHERE list_contains(modes, 'tube')),
+loc AS (SELECT name, count(*) AS n FROM (
+          SELECT DISTINCT name, x, y FROM station_places WHERE network = 'Underground') GROUP BY name),
+s AS (SELECT line_id, station FROM p UNION SELECT line_id, station FROM a UNION SELECT line_id, station FROM c)
+SELECT s.line_id, s.station, coalesce(p.n, 0) AS predictions, coalesce(a.n, 0) AS arrivals, a.latest AS last_arrival,
+       CASE WHEN c.station IS NULL THEN 'not_catalogued' WHEN loc.n IS NULL THEN 'no_location'
+            WHEN loc.n > 1 THEN 'ambiguous_location' END AS problem
+FROM s LEFT JOIN p USING (line_id, station) LEFT JOIN a USING (line_id, station) LEFT JOIN c USING (line_id, station)
+LEFT JOIN loc ON loc.name
+  = trim(replace(trim(replace(s.station, 'Underground Station', '')), '-Underground', ''))
+"""
+
 SCAN_HISTORY_SQL = """
 WITH pairs AS (
   SELECT DISTINCT line_id, common_name AS station FROM stop_points
