@@ -7,8 +7,9 @@ line does not concentrate in one task.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,36 +67,45 @@ def enrich_context(arrivals: DataFrame, crowding: DataFrame, severity: DataFrame
     return attach_severity(with_crowding, severity, "actual_time")
 
 
-def held_since(times: np.ndarray, period: int) -> np.ndarray:
-    """For each of the ascending ``times``, the last refresh at or before it.
+class Holder:
+    """The sample-and-hold rule over rows that are sorted by key and time.
 
-    The first time refreshes, and then the first one ``period`` or more after
-    the last refresh.  Each refresh is found by binary search.
+    The first time of a key refreshes, and then the first one a period or more
+    after the last refresh.  Only the current key's last refreshes are kept.
     """
-    at = 0
-    starts = []
-    while at < len(times):
-        starts.append(at)
-        at = int(np.searchsorted(times, times[at] + period))
-    return np.repeat(times[starts], np.diff([*starts, len(times)]))
+
+    def __init__(self, periods: Sequence[int]):
+        self.periods, self.key, self.last = periods, None, []
+
+    def refreshes(self, key: tuple, time: int) -> list[int]:
+        """For each period, the last refresh at or before this row."""
+        if key != self.key:
+            self.key, self.last = key, [time] * len(self.periods)
+        else:
+            self.last = [time if time - last >= period else last for last, period in zip(self.last, self.periods)]
+        return self.last
 
 
 def refresh_instants(polls: DataFrame, key: list[str], periods: dict[str, int]) -> DataFrame:
-    """Add to each poll of a key the time of its last refresh, one column per period.
+    """Give each distinct poll second of a key (``_secs``) the time of its last refresh.
 
-    The rule is sequential within a key, so a task takes one key's poll times
-    (16 bytes each) at a time; time grows in line with the polls.
+    There is one column per period.  The rule is sequential within a key, so a
+    key's poll times are read in order by one task, which keeps none of them.
     """
     times = polls.select(*key, epoch_seconds(F.col("poll_ts")).alias("_secs")).distinct()
-
-    def hold(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("_secs", ignore_index=True)
-        return frame.assign(**{name: held_since(frame["_secs"].to_numpy(), period)
-                               for name, period in periods.items()})
-
-    columns = ", ".join(f"{name} long" for name in ("_secs", *periods))
-    kinds = ", ".join(f"{name} {kind}" for name, kind in times.dtypes if name in key)
-    return times.groupBy(*key).applyInPandas(hold, f"{kinds}, {columns}")
+    ordered = times.repartition(*key).sortWithinPartitions(*key, "_secs")
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holder = Holder(list(periods.values()))
+        for batch in batches:
+            *keys, secs = (column.to_pylist() for column in batch.columns)
+            held = [holder.refreshes(row, t) for row, t in zip(zip(*keys), secs)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *(pa.array([h[i] for h in held], pa.int64()) for i in range(len(periods)))],
+                [*batch.schema.names, *periods])
+
+    kinds = ", ".join(f"{name} {kind}" for name, kind in times.dtypes)
+    return ordered.mapInArrow(hold, f"{kinds}, " + ", ".join(f"{name} long" for name in periods))
 
 
 def throttled_context(station_polls: DataFrame, crowding: DataFrame, severity: DataFrame,

@@ -162,7 +162,7 @@ def dedupe_repeats(events: DataFrame, key: list[str], time_col: str,
     the last kept one; closer repeats are dropped."""
     staged = events.withColumn("_secs", epoch_seconds(F.col(time_col)))
     instants = staged.select(*key, F.col(time_col).alias("poll_ts")).distinct()
-    kept = context.refresh_instants(instants, key, min_gap, "keep")
+    kept = context.refresh_instants(instants, key, {"keep_at": min_gap})
     kept = kept.filter(F.col("keep_at") == F.col("_secs")).select(*key, "_secs")
     return (staged.join(kept, [*key, "_secs"], "left_semi")
             .dropDuplicates([*key, "_secs"]).drop("_secs"))

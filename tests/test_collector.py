@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import random
+from itertools import accumulate
 
-import numpy as np
 import pandas as pd
 
-from railcast.operators.context import held_since
+from railcast.operators.context import Holder
 from railcast.streaming.collector import make_tracker
 
 HOUR = 3_600_000_000
@@ -53,10 +53,12 @@ def test_a_line_that_is_behind_loses_nothing():
 
 def test_refreshes_match_a_plain_loop():
     rng = random.Random(1)
-    for period in (45, 75):
-        times = np.cumsum([rng.choice([1, 10, 26, 45, 80]) for _ in range(500)])
-        last, expected = None, []
-        for t in times:
-            last = t if last is None or t - last >= period else last
-            expected.append(last)
-        assert held_since(times, period).tolist() == expected
+    holder = Holder([45, 75])
+    for key in "ab":
+        times = list(accumulate(rng.choice([1, 10, 26, 45, 80]) for _ in range(500)))
+        found = [holder.refreshes((key,), t) for t in times]
+        for i, period in enumerate((45, 75)):
+            last = times[0]
+            for t, held in zip(times, found):
+                last = t if t - last >= period else last
+                assert held[i] == last
