@@ -13,7 +13,6 @@ SECONDS_PER_DAY = 86400
 
 # Accepted text forms of timestamps in the landed data.
 FEED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
-STORE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 WEATHER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$"
 
 
@@ -37,14 +36,6 @@ def parse_feed_time(text: Column) -> Column:
     return F.when(text.rlike(FEED_TIME_PATTERN), parsed)
 
 
-def parse_store_time(text: Column) -> Column:
-    """'2024-03-29 12:34:56' read as UTC, fraction dropped."""
-    head = F.substring(text, 1, 19)
-    parsed = F.try_to_timestamp(F.concat(head, F.lit("Z")),
-                                F.lit("yyyy-MM-dd HH:mm:ssX"))
-    return F.when(text.rlike(STORE_TIME_PATTERN), parsed)
-
-
 def parse_weather_time(text: Column) -> Column:
     """'2024-03-29T12:00' read as UTC."""
     parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")),
@@ -52,10 +43,6 @@ def parse_weather_time(text: Column) -> Column:
     return F.when(text.rlike(WEATHER_TIME_PATTERN), parsed)
 
 
-def truncate_to_second(ts: Column) -> Column:
-    return from_epoch_seconds(epoch_seconds(ts))
-
-
 def floor_to_hour(ts: Column) -> Column:
     secs = epoch_seconds(ts)
     return from_epoch_seconds(secs - F.pmod(secs, F.lit(3600)))

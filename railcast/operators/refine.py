@@ -125,20 +125,23 @@ def enrich_weather(events: DataFrame, weather: DataFrame,
     return Enriched(rows, bad)
 
 
-def training_table(arrivals: DataFrame, pairs: DataFrame, station_places: DataFrame,
-                   weather_hours: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
-                   days: int = DEFAULT_DAYS, keep_raw_station: bool = False) -> Enriched:
-    """Stored arrivals to training examples (flagship refine plan)."""
+def enrich_events(arrivals: DataFrame, pairs: DataFrame, station_places: DataFrame,
+                  weather_hours: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                  days: int = DEFAULT_DAYS) -> Enriched:
+    """Stored arrivals without outliers, each with its features.
+
+    ``raw_station`` is the stored name and ``station`` the short one.
+    """
     events = trim_outliers(series_mean(scan_history(arrivals, pairs, as_of, days)))
     located = enrich_location(events, station_places)
     weathered = enrich_weather(located.rows, weather_dimension(weather_hours).rows)
     rows = weathered.rows.select(
+        "line_id", F.col("station").alias("raw_station"), "predicted_time", "actual_time",
         clean_station_name(F.col("station")).alias("station"),
         F.col("line_id").alias("line"), "crowding", "status_severity", "time_diff",
         "latitude", "longitude", "app_temperature", "precipitation",
         iso_weekday(F.col("predicted_time")).alias("day"),
-        time_slot(F.col("predicted_time")).alias("time"),
-        *([F.col("station").alias("raw_station")] if keep_raw_station else []))
+        time_slot(F.col("predicted_time")).alias("time"))
     quarantine = (located.quarantine.select("line_id", "station", "predicted_time",
                                             "actual_time", "reason")
                   .unionByName(weathered.quarantine.select(
@@ -146,6 +149,15 @@ def training_table(arrivals: DataFrame, pairs: DataFrame, station_places: DataFr
     return Enriched(rows, quarantine)
 
 
+def training_table(arrivals: DataFrame, pairs: DataFrame, station_places: DataFrame,
+                   weather_hours: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                   days: int = DEFAULT_DAYS, keep_raw_station: bool = False) -> Enriched:
+    """Stored arrivals to training examples (flagship refine plan)."""
+    events = enrich_events(arrivals, pairs, station_places, weather_hours, as_of, days)
+    kept = [*EXAMPLE_COLUMNS, *(["raw_station"] if keep_raw_station else [])]
+    return Enriched(events.rows.select(kept), events.quarantine)
+
+
 def split_sizes(n: int) -> dict[str, int]:
     """Exact split sizes: train floor(0.8 n); the rest halves, odd row unused."""
     train = n * TRAIN_NUM // TRAIN_DEN

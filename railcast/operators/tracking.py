@@ -55,10 +55,6 @@ def poll_index(polls: DataFrame) -> DataFrame:
                                    order=["poll_ts", "poll_id"], name="poll_seq"))
 
 
-def last_polls(index: DataFrame) -> DataFrame:
-    return index.groupBy("line_id").agg(F.max("poll_seq").alias("last_seq"))
-
-
 def presence(predictions: DataFrame, index: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per (key, poll) holding the vehicle, with its first row's values."""
     rows = predictions.filter(F.col("vehicle_id").isNotNull())

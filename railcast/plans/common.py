@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,10 @@ from railcast.operators.stages import materialize
 from railcast.sources import feeds
 from railcast.sources.tables import Tables
 
+#: The time that the live feeds cover.
+LIVE_START = dt.datetime(2024, 3, 29, tzinfo=dt.timezone.utc)
+LIVE_END = dt.datetime(2024, 3, 31, tzinfo=dt.timezone.utc)
+
 
 class Feed(NamedTuple):
     polls: DataFrame

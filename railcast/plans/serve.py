@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.operators import board, model, network
 from railcast.plans import common
+from railcast.plans.common import LIVE_END, LIVE_START
 from railcast.plans.train import save_default_model
 from railcast.sources.tables import Tables
 
@@ -45,21 +46,34 @@ def latest_poll_time(index: DataFrame):
     return index.agg(F.max("poll_ts")).first()[0]
 
 
+def _boards_at(spark: SparkSession, folder: str, feed: common.Feed, instants: Column,
+               model_path: str | None) -> DataFrame:
+    """Board of every catalogued station at every element of ``instants``."""
+    t = Tables(spark, folder)
+    pairs = common.pairs(spark, folder)
+    stations = board.station_instants(common.catalog(spark, folder), instants)
+    feats = board.station_features_at(stations, pairs, t.station_places, common.crowding(spark, folder),
+                                      common.severity(spark, folder), common.weather(spark, folder))
+    return board.station_boards(
+        stations, pairs, network.network_membership(pairs), feed.index,
+        board.station_predictions(feed.predictions, t.stop_points), t.stop_points,
+        feats, _model(spark, folder, model_path))
+
+
 def station_board(spark: SparkSession, folder: str, as_of: dt.datetime | None = None,
                   model_path: str | None = None) -> DataFrame:
     """Every station's board at ``as_of`` (default: the latest successful poll)."""
-    t = Tables(spark, folder)
     feed = common.line_feed(spark, folder)
-    as_of = as_of or latest_poll_time(feed.index)
-    cat, pairs = common.catalog(spark, folder), common.pairs(spark, folder)
-    feats = board.station_features_at(cat, pairs, t.station_places,
-                                      common.crowding(spark, folder),
-                                      common.severity(spark, folder),
-                                      common.weather(spark, folder), as_of)
-    return board.station_boards(
-        cat, pairs, network.network_membership(pairs), feed.index,
-        board.station_predictions(feed.predictions, t.stop_points), t.stop_points, as_of,
-        feats, _model(spark, folder, model_path))
+    instant = F.lit(as_of or latest_poll_time(feed.index)).cast("timestamp")
+    return _boards_at(spark, folder, feed, F.array(instant), model_path).drop("as_of")
+
+
+def station_board_history(spark: SparkSession, folder: str, start: dt.datetime = LIVE_START,
+                          end: dt.datetime = LIVE_END, model_path: str | None = None) -> DataFrame:
+    """Every station's board at each hour from ``start`` up to, not including, ``end``."""
+    hours = range(-((start - end) // dt.timedelta(hours=1)))
+    instants = F.array(*[F.lit(start + dt.timedelta(hours=h)) for h in hours])
+    return _boards_at(spark, folder, common.line_feed(spark, folder), instants, model_path)
 
 
 def serve_station_boards(spark: SparkSession, folder: str,

@@ -29,15 +29,19 @@ class Prepared(NamedTuple):
         return self.encoded.filter(F.col("split") == name)
 
 
-def prepare(spark: SparkSession, folder: str) -> Prepared:
+def encode(labelled: DataFrame) -> Prepared:
     """Labelled examples, encoders fitted on train only, and every row encoded."""
-    labelled = labelled_examples(spark, folder)
     encoders = features.encoder_pipeline().fit(labelled.filter(F.col("split") == "train"))
     encoded = materialize(encoders.transform(labelled).select(
         "shuffle_rank", "split", "label", "features"))
     return Prepared(labelled, encoders, encoded)
 
 
+def prepare(spark: SparkSession, folder: str) -> Prepared:
+    """The stored history, split and encoded."""
+    return encode(labelled_examples(spark, folder))
+
+
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     return features.standardize_stats(training_table(spark, folder))
 
@@ -147,17 +151,23 @@ def prediction_sample(spark: SparkSession, folder: str, n: int = 512) -> DataFra
                                           "prediction")
 
 
-def train_delay_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Train job: encoders on train, search, early-stopped refit, save; errors per split."""
-    out = out or shared_dir(spark, "train_job")
-    prep = prepare(spark, folder)
+def train_and_save(spark: SparkSession, prep: Prepared, out: str) -> PipelineModel:
+    """Search settings, refit the best with early stopping, and save it with its encoders.
+
+    The trial log and the model lie under ``out``; returns the model loaded from there.
+    """
     train, val = prep.split("train"), prep.split("validation")
     trials = model.tune(spark, train, val, f"{out}/trials")
     fitted, _ = model.refit_best(spark, _best_settings(trials), train, val)
     model.save_model(model.full_model(prep.encoders, fitted), f"{out}/model")
-    reloaded = model.load_model(f"{out}/model")
-    scored = reloaded.transform(prep.labelled.filter(F.col("split").isin(*SCORED_SPLITS)))
-    return model.evaluate(scored)
+    return model.load_model(f"{out}/model")
+
+
+def train_delay_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Train job: encoders on train, search, early-stopped refit, save; errors per split."""
+    prep = prepare(spark, folder)
+    trained = train_and_save(spark, prep, out or shared_dir(spark, "train_job"))
+    return model.evaluate(score_splits(trained, prep.labelled))
 
 
 def delay_by_slot(spark: SparkSession, folder: str) -> DataFrame:

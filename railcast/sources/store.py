@@ -46,13 +46,16 @@ def upsert_partitions(rows: DataFrame, path: str, key: Sequence[str],
     """Write ``rows`` into a partitioned Parquet table, replacing equal keys.
 
     Keys compare null-safely.  Incoming rows repeating a key are stored once.
+    Rows are gathered by partition before they are written, in pieces of the
+    advisory partition size, so that a store partition has few files.
     The merged partitions are staged under the table folder first, because a
     job cannot overwrite files it is still reading.
     """
     spark = rows.sparkSession
     incoming = rows.dropDuplicates(list(key))
     if not path_exists(spark, path):
-        incoming.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+        (incoming.hint("rebalance", *partitions).write.mode("overwrite")
+         .partitionBy(*partitions).parquet(path))
         return
     stored = spark.read.schema(incoming.schema).parquet(path)
     touched = incoming.select(*partitions).distinct()
@@ -63,7 +66,8 @@ def upsert_partitions(rows: DataFrame, path: str, key: Sequence[str],
     merged = kept.unionByName(incoming)
     staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).select(*incoming.columns).write.mode("overwrite")
+    (spark.read.parquet(staging).select(*incoming.columns).hint("rebalance", *partitions)
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
     remove_own_path(spark, staging)
 
