@@ -23,6 +23,7 @@ FEATURES = {
     "marks_per_word": "n_marks / greatest(n_words, 1)",
     "chars_per_word": "word_chars / greatest(n_words, 1)",
     "distinct_word_share": "n_distinct_words / greatest(n_words, 1)",
+    "echo_word_share": "n_echo_words / greatest(n_words, 1)",
     "repeat_word_share": "n_repeat_words / greatest(n_words, 1)",
     "dup_lines_per_word": "n_dup_lines / greatest(n_words, 1)",
     "n_words": "cast(n_words as double)",
@@ -54,6 +55,7 @@ def measure(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
         F.regexp_count("text", F.lit(r"\p{Lu}")).alias("n_capitals"),
         F.regexp_count("text", F.lit(r"[!?]")).alias("n_marks"),
         F.size(F.array_distinct("words")).alias("n_distinct_words"),
+        F.size(F.filter("words", lambda word, i: word == F.get("words", i - 1))).alias("n_echo_words"),
         lines.alias("lines"), "hashes")
     # Equal windows lie side by side once sorted; most texts have none and skip the sort.
     ordered = F.when(F.size(F.array_distinct("hashes")) < F.size("hashes"), F.array_sort(
@@ -64,7 +66,7 @@ def measure(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
         counted.withColumn("ordered", ordered)
         .withColumn("starts", F.array_sort(F.transform(repeated, lambda w: w["start"])))
         .select("row", "doc_id", *[F.col(c).cast("long").alias(c) for c in (
-            "n_words", "word_chars", "n_symbols", "n_capitals", "n_marks", "n_distinct_words")],
+            "n_words", "word_chars", "n_symbols", "n_capitals", "n_marks", "n_distinct_words", "n_echo_words")],
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             F.coalesce(_covered(F.col("starts")), F.lit(0)).cast("long").alias("n_repeat_words")))
     return measured.withColumn(
@@ -133,7 +135,7 @@ def _grow(rows: DataFrame, cuts: dict[str, list[float]], most_tests: int) -> Rul
 
 
 def learn_rules(labelled: DataFrame, most_rules: int = 8, most_tests: int = 3, cuts: int = 40,
-                least_precision: float = 0.75, least_bad: int = 5) -> list[Rule]:
+                least_precision: float = 0.75, least_bad: int = 2) -> list[Rule]:
     """Learn an ordered list of rules that find bad texts.
 
     ``labelled`` has the measured columns and ``bad`` (1 or 0).  Sequential
