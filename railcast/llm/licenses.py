@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from railcast.llm.words import with_window_hashes
 
-#: Public licences and the notices that put a work under them.
+#: Public licences and the notices that put a work under them, and the notice that grants none.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
@@ -25,11 +25,13 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("All-Rights-Reserved", "All rights reserved."),
 )
 SHINGLE = 5
 #: Bands of one MinHash each.  A window that holds 80 % of a notice has a
 #: similarity of at least 0.5 to it, and so misses all bands once in 4,096 times.
 BANDS = 12
+WINDOWS = "array<struct<word:int,own:array<bigint>,near:array<bigint>>>"
 
 
 def notice_table(spark: SparkSession, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -39,11 +41,22 @@ def notice_table(spark: SparkSession, notices: Sequence[tuple[str, str]] = NOTIC
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def _with_shingles(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``shingles``: hashes of every five words, without case and punctuation."""
+def _with_words(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``words``, without case and punctuation."""
     plain = F.regexp_replace(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+", " ")
-    split = texts.withColumn("words", F.array_remove(F.split(plain, " "), "")).drop("text")
-    return with_window_hashes(split, "words", SHINGLE, "shingles").drop("words")
+    return texts.withColumn("words", F.array_remove(F.split(plain, " "), "")).drop("text")
+
+
+def _with_notice_shingles(notices: DataFrame) -> DataFrame:
+    """Replace ``text`` by its different ``shingles`` and their ``length`` in words.
+
+    A notice of fewer than five words is one shingle of its own length.
+    """
+    split = _with_words(notices).withColumn("length", F.least(F.size("words"), F.lit(SHINGLE)))
+    for n in range(1, SHINGLE + 1):
+        split = with_window_hashes(split, "words", n, f"of_{n}")
+    of_length = F.get(F.array(*[f"of_{n}" for n in range(1, SHINGLE + 1)]), F.col("length") - 1)
+    return split.where("length > 0").select("notice_id", "license", "length", F.array_distinct(of_length).alias("shingles"))
 
 
 def _hashed(shingles: Column, band: int) -> Column:
@@ -70,6 +83,12 @@ def _windows_at(place: Column, sizes: list[int]) -> Column:
     return F.flatten(F.transform(F.lit(sizes), of_size))
 
 
+def _first_places(hashes: str, wanted: list[int]) -> Column:
+    """A window of one shingle at the first place of each of the ``wanted`` hashes that is there."""
+    return F.transform(F.array_intersect(hashes, F.lit(wanted)), lambda h: F.struct(
+        (F.array_position(hashes, h) - 1).cast("int").alias("word"), F.array(h).alias("own"), F.array(h).alias("near")))
+
+
 def find_notices(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> DataFrame:
     """Find the licence notices that documents hold, whole or with few changes.
 
@@ -81,26 +100,35 @@ def find_notices(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Dat
 
     Returns one row per document row and notice found: doc_id, license,
     notice_id, word (where the first such window starts, from 0) and
-    containment.  Null, empty and short texts hold no notice, and notices of
-    fewer than five words are never found.
+    containment.  Null and empty texts hold no notice.  A notice of fewer than
+    five words is found where all its words stand in order.
     """
-    known = _with_shingles(notices).withColumn("shingles", F.array_distinct("shingles")).where("size(shingles) > 0")
-    facts = known.agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("all"),
-                      F.array_sort(F.collect_set(F.size("shingles"))).alias("sizes")).first()
+    known = _with_notice_shingles(notices)
+    facts = {r["length"]: r for r in known.groupBy("length").agg(
+        F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("all"),
+        F.array_sort(F.collect_set(F.size("shingles"))).alias("sizes")).collect()}
+    long = facts.pop(SHINGLE, None)
     # The row number is computed here, so that the filters below, which read the
     # shingles, stay above and don't make Spark compute the shingles once more.
-    marked = _with_shingles(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "shingles",
-        F.array_intersect("shingles", F.lit(facts["all"] or [0])).alias("shared")).where("size(shared) > 0")
+    split = with_window_hashes(_with_words(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")),
+                               "words", SHINGLE, "shingles")
+    whole = [F.array().cast(WINDOWS)]
+    for n, short in sorted(facts.items()):
+        split = with_window_hashes(split, "words", n, f"of_{n}")
+        whole.append(_first_places(f"of_{n}", short["all"]))
+    marked = split.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "shingles", F.concat(*whole).alias("whole"),
+        F.array_intersect("shingles", F.lit(long["all"] if long else [0])).alias("shared")
+    ).where("size(shared) > 0 or size(whole) > 0")
     places = F.array_compact(F.transform("shingles", lambda s, i: F.when(F.array_contains("shared", s), i)))
-    sizes = facts["sizes"] or [1]
+    sizes = long["sizes"] if long else [1]
     windows = (
         marked.withColumn("places", places)
         .withColumn("windows", F.array_distinct(F.flatten(F.transform("places", lambda p: _windows_at(p, sizes)))))
-        .select("row", "doc_id", F.inline(F.transform("windows", lambda w: F.struct(
+        .select("row", "doc_id", F.inline(F.concat("whole", F.transform("windows", lambda w: F.struct(
             w["start"].alias("word"), F.slice("shingles", w["start"] + 1, w["size"]).alias("own"),
             F.slice("shingles", F.greatest(w["start"] - _step(w["size"]), F.lit(0)) + 1,
-                    w["size"] + 2 * _step(w["size"])).alias("near"))))))
+                    w["size"] + 2 * _step(w["size"])).alias("near")))))))
     found = windows.select("row", "doc_id", "word", "near", _bands("own")).join(
         known.select("notice_id", "license", "shingles", _bands("shingles")), ["band", "low"])
     held = F.size(F.array_intersect("near", "shingles")) / F.size("shingles")

@@ -52,3 +52,13 @@ def test_licence_notices_are_found_with_small_changes(spark):
     found = {(r["doc_id"], r["license"]) for r in licenses.find_notices(
         documents(spark, texts), licenses.notice_table(spark)).collect()}
     assert found == {(0, "Apache-2.0"), (1, "BSD-3-Clause"), (6, "CC-BY-4.0")}
+
+
+def test_notices_of_few_words_are_found(spark):
+    texts = ["one two. ALL rights\nreserved, all rights reserved", "All rights reserved.", "all rights are reserved", "free"]
+    known = [("None", "All rights reserved."), ("Free", "Free")]
+    found = {(r["doc_id"], r["license"], r["word"], r["containment"]) for r in licenses.find_notices(
+        documents(spark, texts), licenses.notice_table(spark, known)).collect()}
+    assert found == {(0, "None", 2, 1.0), (1, "None", 0, 1.0), (3, "Free", 0, 1.0)}
+    found = licenses.find_notices(documents(spark, texts), licenses.notice_table(spark)).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(0, "All-Rights-Reserved"), (1, "All-Rights-Reserved")]
