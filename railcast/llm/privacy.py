@@ -1,7 +1,10 @@
-"""Personal data in documents, and the words around it that would give it away."""
+"""Personal data in documents, and the words that would give it away."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +20,13 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "term")
 TERM = r"\p{L}{3,}"
-#: Characters on each side of personal data in which terms are looked for.
+#: Characters on each side of personal data by which copies of a text are known.
 REACH = 60
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
-def _located(text: Column, pattern: str, kind: str, offset: Column | int = 0) -> Column:
-    """Matches of ``pattern`` with their places, from the lengths of what lies between them."""
+def _located(text: Column, pattern: str, kind: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """Matches of ``pattern`` that are ``wanted`` with their places, from the lengths of what lies between them."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     steps = F.filter(F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))),
@@ -34,9 +37,12 @@ def _located(text: Column, pattern: str, kind: str, offset: Column | int = 0) ->
         end = start + F.length(step["match"])
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
                         step["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).cast(SPANS).alias("spans"))
+        more = F.concat(done["spans"], F.array(span)).cast(SPANS)
+        if wanted:
+            more = F.when(wanted(step["match"]), more).otherwise(done["spans"])
+        return F.struct(end.alias("at"), more.alias("spans"))
 
-    begin = F.struct((F.lit(0) + offset).cast("int").alias("at"), F.array().cast(SPANS).alias("spans"))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
     return F.aggregate(steps, begin, add)["spans"]
 
 
@@ -51,18 +57,37 @@ def _valid(span: Column) -> Column:
             .otherwise(True))
 
 
-def _around(text: Column, span: Column) -> Column:
-    """Terms within reach of a span.  A word that the reach cuts is left out."""
-    start = F.greatest(span["start"] - REACH, F.lit(0))
-    left = F.substring(text, start + 1, span["start"] - start)
-    right = F.substring(text, span["end"] + 1, F.lit(REACH))
-    before = F.filter(_located(left, TERM, "term", start), lambda t: (t["start"] > start) | (start == 0))
-    after = F.filter(_located(right, TERM, "term", span["end"]), lambda t: t["end"] < span["end"] + REACH)
-    return F.concat(before, after)
+def _blanked(text: Column) -> Column:
+    """``text`` with spaces in place of its spans, so that all else keeps its place."""
+    def cut(done: Column, span: Column) -> Column:
+        start = F.greatest(done["at"], span["start"])
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["parts"], F.array(
+            F.substring(text, done["at"] + 1, start - done["at"]), F.repeat(F.lit(" "), span["end"] - start))).alias("parts"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.when(F.size("spans") == 0, text).otherwise(F.aggregate("spans", begin, cut, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))))
+
+
+def _owners(span: Column) -> Column:
+    """Hashes of a value and of what it shares with others of the same owner.
+
+    That is each name in an email address, the network of an IP address, and a
+    phone number without its last two digits.
+    """
+    value = F.lower(span["value"])
+    names = F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit(TERM), F.lit(0))
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    shared = (F.when(span["kind"] == KINDS.index("email"), names)
+              .when(span["kind"] == KINDS.index("ip"), F.array(F.concat(F.substring_index(value, ".", 3), F.lit("."))))
+              .when(span["kind"] == KINDS.index("phone"), F.array(F.concat(
+                  F.lit("+"), F.substring(digits, F.lit(1), F.length(digits) - 2))))
+              .otherwise(F.array().cast("array<string>")))
+    return F.transform(F.concat(F.array(value), shared), lambda v: F.xxhash64(v))
 
 
 def _scan(docs: DataFrame, carry: list[str]) -> DataFrame:
-    """Find the personal data of each row, and with each piece the terms around it."""
+    """Find the personal data of each row, its owners, and the ``rest`` of the text."""
     texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"),
                         F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -71,50 +96,65 @@ def _scan(docs: DataFrame, carry: list[str]) -> DataFrame:
                        for kind, (pattern, hint) in PATTERNS.items()])
     spans = texts.select(F.monotonically_increasing_id().alias("number"), "row", "doc_id", "text", found.alias("found")
                          ).withColumn("spans", F.array_sort(F.filter("found", _valid)))
-    clear = lambda term: ~F.exists("spans", lambda s: (term["start"] < s["end"]) & (s["start"] < term["end"]))
-    return spans.select("number", "row", "doc_id", "spans", F.transform("spans", lambda s: F.struct(
-        F.xxhash64(F.lower(s["value"])).alias("entity"),
-        F.filter(_around(F.col("text"), s), clear).alias("terms"))).alias("contexts"))
+    first = F.get("spans", F.lit(0))
+    start = F.greatest(first["start"] - REACH, F.lit(0))
+    return spans.select(
+        "number", "row", "doc_id", "spans", _blanked(F.col("text")).alias("rest"),
+        F.array_distinct(F.flatten(F.transform("spans", _owners))).alias("owners"),
+        F.xxhash64(F.substring(F.col("text"), start + 1, first["end"] + REACH - start)).alias("place"))
+
+
+def _telling(scanned: DataFrame, words: Column, disclosure: float, chance: float) -> DataFrame:
+    """Hashes of the terms that give personal data away (column ``word``)."""
+    pairs = (scanned.where(F.size("owners") > 0).select("place", "owners", F.explode(words).alias("word"))
+             .select("place", "word", F.explode("owners").alias("owner")))
+    together = materialize(pairs.groupBy("owner", "word", "place").agg(F.count(F.lit(1)).alias("rows"))
+                           .groupBy("owner", "word").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("both")))
+    owners = (scanned.select("place", F.explode("owners").alias("owner")).distinct()
+              .groupBy("owner").agg(F.count(F.lit(1)).alias("with_owner")))
+    terms = scanned.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
+    total, n_pairs, n_owners = scanned.count(), together.count(), owners.count()
+    # Copies of a text count once, here as in ``both``.
+    joined = together.join(owners, "owner").where(F.col("with_owner") < total).join(terms, "word").withColumn(
+        "with_word", F.col("with_word") - F.col("rows") + F.col("both"))
+    share, expected = F.col("both") / F.col("with_word"), F.col("with_owner") / F.lit(float(total))
+    # Chernoff's bound on the chance of so many common rows, against the number of pairs that are
+    # tried.  Whether an address holds the very term is tried once per address only.
+    surprise = F.col("with_word") * (share * F.log(share / expected) + F.when(
+        share < 1, (1 - share) * F.log((1 - share) / (1 - expected))).otherwise(0.0))
+    tried = F.when(F.col("owner") == F.col("word"), log(max(n_owners, 1) / chance)).otherwise(log(max(n_pairs, 1) / chance))
+    return joined.where((F.log(share / expected) >= -disclosure * F.log(expected)) & (surprise >= tried)
+                        ).select("word").distinct()
 
 
 def find_private(docs: DataFrame, carry: list[str] | None = None, disclosure: float = 0.9,
-                 least_rows: int = 5) -> DataFrame:
+                 chance: float = 0.05) -> DataFrame:
     """Find personal data in every whole text of ``docs`` (doc_id, text).
 
     Emails, IP addresses, payment cards and phone numbers are found by their
-    patterns.  A term beside one of them is personal too if it gives it away:
-    the pointwise mutual information between the term and that very value, from
-    the rows of the whole corpus that hold either and both, is at least
-    ``disclosure`` of the information in the value.  Pairs that fewer than
-    ``least_rows`` rows share are no evidence, so clean words next to a single
-    address stay.
+    patterns.  A term is personal too, wherever it stands in any text, if it
+    gives one of them away: the pointwise mutual information between the term
+    and the value, from the rows of the whole corpus that hold either and both,
+    is at least ``disclosure`` of the information in the value.  Rare values are
+    also judged together with others of the same owner (see ``_owners``).  Pairs
+    count only if it is less likely than ``chance`` that any such pair comes
+    about by accident, so clean words beside a single address stay.
 
     Returns one row per input row: doc_id, ``spans`` (start, kind, end, value in
     code points, ordered, with ``kind`` an index into ``KINDS``) and ``row``, a
-    struct of the columns in ``carry``.  A null text counts as empty.  Repeated
-    rows count as rows of their own.
+    struct of the columns in ``carry``.  A null text counts as empty.  Rows with
+    the same text around their first personal data count as one row.
     """
     scanned = materialize(_scan(docs, carry or ["doc_id"]))
-    private = scanned.where(F.size("spans") > 0)
-    beside = private.select("number", F.inline("contexts")).select("number", "entity", F.explode("terms").alias("term"))
-    beside = beside.withColumn("word", F.xxhash64(F.lower("term.value")))
-    together = (beside.select("number", "entity", "word").distinct().groupBy("entity", "word")
-                .agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= least_rows))
-    entities = (private.select(F.explode(F.array_distinct("contexts.entity")).alias("entity"))
-                .groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")))
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(TERM), F.lit(0)))
-    terms = (docs.select(F.explode(F.transform(words, lambda w: F.xxhash64(w))).alias("word"))
-             .groupBy("word").agg(F.count(F.lit(1)).alias("with_word")))
-    total = F.lit(float(scanned.count()))
-    shared = F.log(total * F.col("both") / (F.col("with_entity") * F.col("with_word")))
-    telling = (together.join(terms, "word").join(entities, "entity")
-               .where((F.col("with_entity") < total) & (shared >= disclosure * F.log(total / F.col("with_entity"))))
-               .select("entity", "word"))
-    added = beside.join(telling, ["entity", "word"]).groupBy("number").agg(F.collect_set("term").alias("added"))
-    marked = private.join(added, "number", "left").withColumn(
-        "spans", F.array_sort(F.concat("spans", F.coalesce("added", F.array().cast(SPANS)))))
-    columns = ["doc_id", "spans", "row"]
-    return marked.select(columns).union(scanned.where(F.size("spans") == 0).select(columns))
+    words = F.transform(F.array_distinct(F.regexp_extract_all(F.lower("rest"), F.lit(TERM), F.lit(0))),
+                        lambda w: F.xxhash64(w))
+    telling = materialize(_telling(scanned, words, disclosure, chance))
+    # Written out, so that its size is known and the texts aren't shuffled to join a few rows.
+    held = materialize(scanned.select("number", F.explode(words).alias("word")).join(telling, "word")
+                       .groupBy("number").agg(F.collect_set("word").alias("held")))
+    terms = _located(F.col("rest"), TERM, "term", lambda term: F.array_contains("held", F.xxhash64(F.lower(term))))
+    return scanned.join(held, "number", "left").select("doc_id", F.when(
+        F.col("held").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", terms))).alias("spans"), "row")
 
 
 def redact(docs: DataFrame) -> DataFrame:

@@ -130,3 +130,16 @@ def test_terms_that_give_an_address_away_are_personal(spark):
     found = by_id(privacy.find_private(documents(spark, texts)))
     assert [s["value"] for s in found[0]["spans"]] == ["Quillon", "q@example.org"]
     assert found[10]["spans"] == []
+
+
+def test_telling_terms_are_personal_in_every_text(spark):
+    # The names and addresses are made up for the test.
+    far = "and then nothing of note was said for a long while " * 4
+    texts = [f"Quillon {far} {w} q@example.org then {w} {far} quillon" for w in ("tea", "rain", "maps", "salt", "ink", "wax")]
+    texts += ["Quillon was here", "ask Marrowby or marrowby.7@example.org about lunch"] + [f"{far} said"] * 200
+    found = by_id(privacy.find_private(documents(spark, texts)))
+    assert [s["value"] for s in found[0]["spans"]] == ["Quillon", "q@example.org", "quillon"]
+    assert [s["value"] for s in found[6]["spans"]] == ["Quillon"]
+    assert [s["value"] for s in found[7]["spans"]] == ["Marrowby", "marrowby.7@example.org"]
+    assert by_id(privacy.redact(documents(spark, texts)))[6]["text"] == "[TERM] was here"
+    assert found[8]["spans"] == []
