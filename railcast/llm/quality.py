@@ -140,19 +140,26 @@ def learn_rules(labelled: DataFrame, most_rules: int = 8, most_tests: int = 3, c
     covering: grow a conjunction on two thirds of the rows that no earlier rule
     covers, cut it back to the prefix that is most precise on the other third,
     and keep it if enough of what it rejects there is bad.  Thresholds come from
-    ``cuts`` quantiles of each feature.  Only counts per feature and quantile
-    reach the driver; all labelled rows are used.
+    ``cuts`` quantiles of each feature, over all rows and over the bad ones that
+    are left, so that few bad texts among many good ones get thresholds too.
+    Only counts per feature and quantile reach the driver; all labelled rows are
+    used.
     """
     rows = materialize(labelled.withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0))
     steps = [i / cuts for i in range(1, cuts)]
-    found = rows.agg(*[F.percentile_approx(F.expr(e), steps, 10_000).alias(n)
-                       for n, e in FEATURES.items()]).first()
-    # Cut halfway between values, so that a rule doesn't reject what lies just beside the good texts.
-    values = {n: [(a + b) / 2 for a, b in pairwise(sorted(set(found[n] or [])))] for n in FEATURES}
-    values = {n: v for n, v in values.items() if v}
+    spread = rows.agg(*[F.percentile_approx(F.expr(e), steps, 10_000).alias(n) for n, e in FEATURES.items()]).first()
     rules: list[Rule] = []
-    while values and len(rules) < most_rules:
+    while len(rules) < most_rules:
         left = rows.where(~matches(rules))
+        found = left.agg(*[F.concat(
+            F.array(F.min(F.expr(e)), F.max(F.expr(e))),
+            F.coalesce(F.percentile_approx(F.when(F.col("bad") == 1, F.expr(e)), steps, 10_000), F.array().cast("array<double>"))
+        ).alias(n) for n, e in FEATURES.items()]).first()
+        points = {n: sorted({v for v in [*(spread[n] or []), *found[n]] if v is not None}) for n in FEATURES}
+        # Cut halfway between values, so that a rule doesn't reject what lies just beside the good texts.
+        values = {n: [(a + b) / 2 for a, b in pairwise(p)] for n, p in points.items() if len(p) > 1}
+        if not values:
+            break
         rule = _grow(left.where("not held"), values, most_tests)
         if not rule:
             break

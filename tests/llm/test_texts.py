@@ -89,6 +89,15 @@ def test_rules_are_learnt_and_applied(spark):
     assert quality.keep_good(docs.limit(0), labels).count() == 0
 
 
+def test_rules_find_few_bad_texts_among_many_good_ones(spark):
+    rng = random.Random(7)
+    good = [prose(rng, 40) for _ in range(1000)]
+    bad = [prose(rng, 40).replace(" ", "# ") for _ in range(15)]  # made-up junk
+    docs = documents(spark, good + bad)
+    labels = spark.createDataFrame([(i, int(i < 1000)) for i in range(1015)], "doc_id long, quality int")
+    assert {r["doc_id"] for r in quality.keep_good(docs, labels).collect()} == set(range(1000))
+
+
 def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
     rng = random.Random(8)
 
