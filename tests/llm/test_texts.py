@@ -9,6 +9,7 @@ import re
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from railcast.llm import bpe, leaks, privacy, quality, toxicity
 from tests.llm.rows import by_id, documents
 
@@ -27,6 +28,12 @@ def test_tokens_equal_those_of_the_library(spark):
         assert found[i]["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_the_last_stage_gives_ids_and_decoded_texts(spark):
+    row = corpus_pipeline.tokenize(spark, documents(spark, ["hello world"]), "").first()
+    assert row.asDict().keys() == {"doc_id", "ids", "decoded"}
+    assert row["decoded"] == "hello</w> world</w>" and len(row["ids"]) == 2
+
+
 def test_edit_distance_matches_the_table():
     rng = random.Random(3)
     for _ in range(300):
