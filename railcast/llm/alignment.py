@@ -57,8 +57,8 @@ class TokenSpans:
         """
         found = self.a.encode_batch(words, add_special_tokens=False)
         counts = np.fromiter((len(e.ids) for e in found), np.int64, len(found))
-        ids = np.fromiter((i for e in found for i in e.ids), np.int64, counts.sum())
-        ends = np.fromiter((end for e in found for _, end in e.offsets), np.int64, counts.sum())
+        ids = np.array([i for e in found for i in e.ids], np.int64)
+        ends = np.array([end for e in found for _, end in e.offsets], np.int64)
         wide = np.fromiter((not word.isascii() for word in words), bool, len(words))
         exact = _ends(self.a_size[ids], counts)
         return ids, counts, np.where(np.repeat(wide, counts), exact, ends)
@@ -71,8 +71,8 @@ class TokenSpans:
         """
         found = [proto.pieces for proto in self.b.encode([word[1:] for word in words], return_type="proto", num_threads=1)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        both = np.fromiter((x for pieces in found for p in pieces for x in (p.id, p.end)), np.int64, 2 * counts.sum())
-        ids, ends = both[::2], both[1::2] + 1  # the library puts a space before each word
+        ids = np.array([p.id for pieces in found for p in pieces], np.int64)
+        ends = np.array([p.end for pieces in found for p in pieces], np.int64) + 1  # for the space before each word
         single = self.b_size[ids] == 1
         return ids, counts, np.where(single, _ends(self.b_size[ids], counts), ends)
 
@@ -84,10 +84,10 @@ class TokenSpans:
         texts = [word.encode() for word in words]
         right = last == np.fromiter(map(len, texts), np.int64, len(texts))
         tokens = list(map(known.__getitem__, ids.tolist()))
-        start = 0
-        for i, (text, stop) in enumerate(zip(texts, stops.tolist())):
+        if right.all() and b"".join(tokens) == b"".join(texts):
+            return right
+        for i, (text, start, stop) in enumerate(zip(texts, (stops - counts).tolist(), stops.tolist())):
             right[i] &= b"".join(tokens[start:stop]) == text
-            start = stop
         return right
 
 
@@ -103,10 +103,6 @@ class Aligner:
 
     def __init__(self, byte_level: bytes, pieces: bytes):
         self.spans, self.numbers = TokenSpans(byte_level, pieces), Numbers()
-        self.forget()
-
-    def forget(self) -> None:
-        self.numbers.forget()
         self.facts = np.zeros((0, 4), np.int64)  # tokens of a and b, groups, links
         self.right = np.zeros(0, bool)
         self.groups: list[str] = []
@@ -145,10 +141,12 @@ class Aligner:
 
     def align(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, str, np.ndarray]]:
         """For each text, its counts, groups and links; nothing if its bytes aren't the tokens'."""
-        if self.numbers.full():
-            self.forget()
-        words = [self.numbers.of(BREAK.split(" " + text) if text else []) for text in texts]
-        fresh = self.numbers.new()
+        kept = self.numbers.drop_rare()
+        if kept is not None:
+            self.links = ragged(self.links, self.facts[:, 3], kept)
+            self.facts, self.right = self.facts[kept], self.right[kept]
+            self.groups = [self.groups[i] for i in kept.tolist()]
+        words, fresh = self.numbers.of([BREAK.split(" " + text) if text else [] for text in texts])
         for start in range(0, len(fresh), 20_000):
             self.learn(fresh[start:start + 20_000])
         starts = np.cumsum(self.facts[:, 3]) - self.facts[:, 3]

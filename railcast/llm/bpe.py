@@ -22,9 +22,9 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[^{WHITE}]+")
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Different words whose encodings a task keeps; then it starts afresh.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 150_000
 #: Texts that a task takes together, by their total length in bytes.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 4_000_000
 
 
 def byte_glyphs() -> list[str]:
@@ -203,12 +203,14 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[s
             start = stop
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> DataFrame:
     """Token ids of every whole text of ``docs`` (doc_id, text).
 
     Returns doc_id and ids, an array that is empty for a null, empty or blank
-    text, in one row per input row.  Special tokens are recognised where their
-    exact strings stand.  The vocabulary, whose size is fixed, is broadcast.
+    text, in one row per input row.  With ``decoded`` the text that ``decode``
+    makes of the ids comes with them, from the same Python worker.  Other
+    columns are ignored.  Special tokens are recognised where their exact
+    strings stand.  The vocabulary, whose size is fixed, is broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -217,11 +219,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for keys, texts in blocks(batches):
             ids = encoder.encode(texts)
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [keys, pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))], ["doc_id", "ids"])
+            columns = {"doc_id": keys, "ids": pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))}
+            if decoded:
+                columns["decoded"] = pa.array([written(some, shared.value.tokens) for some in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        scan, "doc_id long, ids array<int>")
+        scan, "doc_id long, ids array<int>" + (", decoded string" if decoded else ""))
+
+
+def written(ids: np.ndarray, tokens: list[str]) -> str:
+    return " ".join(map(tokens.__getitem__, ids.tolist()))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -232,8 +240,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                texts = [" ".join(map(shared.value.__getitem__, ids.values.to_numpy())) if ids.is_valid else ""
-                         for ids in batch.column(1)]
+                texts = [written(ids.values.to_numpy(), shared.value) if ids.is_valid else "" for ids in batch.column(1)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                                  ["doc_id", "ids", "decoded"])
 
@@ -247,9 +254,8 @@ def standing_vocabulary() -> Vocabulary:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the ids, and of the decoded text, of every document."""
-    known = standing_vocabulary()
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return decode(encode(docs, known), known).select(
+    return encode(docs, standing_vocabulary(), decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

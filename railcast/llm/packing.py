@@ -137,11 +137,10 @@ class WordTokens:
         self.ids, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
-        if self.numbers.full():
-            self.numbers.forget()
-            self.ids, self.counts = self.ids[:0], self.counts[:0]
-        words = [self.numbers.of(WORD.findall(text)) for text in texts]
-        fresh = self.numbers.new()
+        kept = self.numbers.drop_rare()
+        if kept is not None:
+            self.ids, self.counts = ragged(self.ids, self.counts, kept), self.counts[kept]
+        words, fresh = self.numbers.of([WORD.findall(text) for text in texts])
         for start in range(0, len(fresh), 20_000):
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(
                 fresh[start:start + 20_000], add_special_tokens=False)]

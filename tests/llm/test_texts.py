@@ -21,7 +21,9 @@ def test_tokens_equal_those_of_the_library(spark):
     texts += ["".join(rng.choice("thneraio '.") for _ in range(200)) for _ in range(100)]
     vocabulary = bpe.standing_vocabulary()
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    found = by_id(bpe.decode(bpe.encode(documents(spark, texts), vocabulary), vocabulary))
+    together = bpe.encode(documents(spark, texts), vocabulary, decoded=True)
+    found = by_id(bpe.decode(together.drop("decoded"), vocabulary))
+    assert found == by_id(together)
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert found[i]["ids"] == ids
