@@ -34,8 +34,7 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the texts and decode them again: doc_id, ids and decoded."""
-    vocabulary = bpe.standing_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    return bpe.encode(docs, bpe.standing_vocabulary(), decoded=True)
 
 
 STAGES = [
