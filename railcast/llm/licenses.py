@@ -31,6 +31,8 @@ SHINGLE = 5
 #: Bands of one MinHash each.  A window that holds 80 % of a notice has a
 #: similarity of at least 0.5 to it, and so misses all bands once in 4,096 times.
 BANDS = 12
+#: Shingles that are cut into windows together.
+PART = 256
 WINDOWS = "array<struct<word:int,own:array<bigint>,near:array<bigint>>>"
 
 
@@ -75,14 +77,40 @@ def _step(size: Column) -> Column:
 
 
 def _windows_at(place: Column, sizes: list[int]) -> Column:
-    """Windows of each size over ``place``, a quarter of their size apart."""
+    """Windows of each size over ``place``, a quarter of their size apart; each is size * 2^32 + start."""
     def of_size(size: Column) -> Column:
         first = F.floor(F.greatest(place - size + 1, F.lit(0)) / _step(size))
-        return F.transform(F.sequence(first, F.floor(place / _step(size))), lambda k: F.struct(
-            size.alias("size"), (k * _step(size)).cast("int").alias("start")))
+        return F.transform(F.sequence(first, F.floor(place / _step(size))),
+                           lambda k: size.cast("long") * (1 << 32) + k * _step(size))
     return F.flatten(F.transform(F.lit(sizes), of_size))
 
 
+def _cut_windows(marked: DataFrame, sizes: list[int]) -> DataFrame:
+    """Windows over all places with a ``shared`` shingle.
+
+    A text is first cut into parts that overlap by more than a window, since
+    taking a slice costs as much as the array is long.
+    """
+    margin = 2 * max(sizes)
+    last = F.floor((F.size("shingles") - 1) / PART).cast("int")
+    parts = marked.select("row", "doc_id", "shared", F.explode(F.transform(F.sequence(F.lit(0), last), lambda k: F.struct(
+        (k * PART).alias("base"), F.greatest(k * PART - margin, F.lit(0)).alias("first"),
+        F.slice("shingles", F.greatest(k * PART - margin, F.lit(0)) + 1, F.lit(PART + 2 * margin)).alias("shingles")))).alias("part")
+    ).select("row", "doc_id", "shared", "part.*")
+    places = F.array_compact(F.transform("shingles", lambda s, i: F.when(
+        F.array_contains("shared", s) & (i + F.col("first")).between(F.col("base"), F.col("base") + PART - 1), i + F.col("first"))))
+    numbered = parts.withColumn("places", places).withColumn(
+        "windows", F.array_distinct(F.flatten(F.transform("places", lambda p: _windows_at(p, sizes)))))
+
+    def cut(window: Column) -> Column:
+        size, start = F.shiftright(window, 32).cast("int"), (window % (1 << 32)).cast("int")
+        inside = start - F.col("first")
+        return F.struct(start.alias("word"), F.slice("shingles", inside + 1, size).alias("own"),
+                        F.slice("shingles", F.greatest(inside - _step(size), F.lit(0)) + 1, size + 2 * _step(size)).alias("near"))
+
+    return numbered.select("row", "doc_id", F.inline(F.transform("windows", cut)))
+
+
 def _first_places(hashes: str, wanted: list[int]) -> Column:
     """A window of one shingle at the first place of each of the ``wanted`` hashes that is there."""
     return F.transform(F.array_intersect(hashes, F.lit(wanted)), lambda h: F.struct(
@@ -120,15 +148,9 @@ def find_notices(docs: DataFrame, notices: DataFrame, least: float = 0.8) -> Dat
         F.monotonically_increasing_id().alias("row"), "doc_id", "shingles", F.concat(*whole).alias("whole"),
         F.array_intersect("shingles", F.lit(long["all"] if long else [0])).alias("shared")
     ).where("size(shared) > 0 or size(whole) > 0")
-    places = F.array_compact(F.transform("shingles", lambda s, i: F.when(F.array_contains("shared", s), i)))
     sizes = long["sizes"] if long else [1]
-    windows = (
-        marked.withColumn("places", places)
-        .withColumn("windows", F.array_distinct(F.flatten(F.transform("places", lambda p: _windows_at(p, sizes)))))
-        .select("row", "doc_id", F.inline(F.concat("whole", F.transform("windows", lambda w: F.struct(
-            w["start"].alias("word"), F.slice("shingles", w["start"] + 1, w["size"]).alias("own"),
-            F.slice("shingles", F.greatest(w["start"] - _step(w["size"]), F.lit(0)) + 1,
-                    w["size"] + 2 * _step(w["size"])).alias("near")))))))
+    windows = marked.select("row", "doc_id", F.inline("whole")).union(
+        _cut_windows(marked.where("size(shared) > 0"), sizes))
     found = windows.select("row", "doc_id", "word", "near", _bands("own")).join(
         known.select("notice_id", "license", "shingles", _bands("shingles")), ["band", "low"])
     held = F.size(F.array_intersect("near", "shingles")) / F.size("shingles")
