@@ -8,6 +8,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railcast.llm.words import let, running
 from railcast.operators.stages import materialize
 
 #: Pattern of each kind, and a cheap test that a text may hold one.  The patterns
@@ -32,18 +33,17 @@ def _located(text: Column, pattern: str, kind: str, wanted: Callable[[Column], C
     steps = F.filter(F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))),
                      lambda step: step["match"].isNotNull())
 
-    def add(done: Column, step: Column) -> Column:
-        start = done["at"] + step["gap"]
-        end = start + F.length(step["match"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
-                        step["match"].alias("value"))
-        more = F.concat(done["spans"], F.array(span)).cast(SPANS)
-        if wanted:
-            more = F.when(wanted(step["match"]), more).otherwise(done["spans"])
-        return F.struct(end.alias("at"), more.alias("spans"))
+    def span(step: Column, before: Column) -> Column:
+        start = before + step["gap"]
+        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
+                        (start + F.length(step["match"])).alias("end"), step["match"].alias("value"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(steps, begin, add)["spans"]
+    def place(steps: Column) -> Column:
+        widths = F.transform(steps, lambda step: step["gap"] + F.length(step["match"]))
+        spans = F.zip_with(steps, running(widths, lambda a, b: a + b), span)
+        return F.filter(spans, lambda s: wanted(s["value"])) if wanted else spans
+
+    return let(steps, place)
 
 
 def _valid(span: Column) -> Column:
@@ -57,16 +57,12 @@ def _valid(span: Column) -> Column:
             .otherwise(True))
 
 
-def _blanked(text: Column) -> Column:
-    """``text`` with spaces in place of its spans, so that all else keeps its place."""
-    def cut(done: Column, span: Column) -> Column:
-        start = F.greatest(done["at"], span["start"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["parts"], F.array(
-            F.substring(text, done["at"] + 1, start - done["at"]), F.repeat(F.lit(" "), span["end"] - start))).alias("parts"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size("spans") == 0, text).otherwise(F.aggregate("spans", begin, cut, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))))
+def _without_emails(text: Column) -> Column:
+    """``text`` with spaces in place of email addresses, so that all else keeps its place."""
+    pattern, hint = PATTERNS["email"]
+    blanks = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.repeat(F.lit(" "), F.length(m)))
+    parts = F.zip_with(F.split(text, pattern, -1), blanks, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    return F.when(text.rlike(hint), F.array_join(parts, "")).otherwise(text)
 
 
 def _owners(span: Column) -> Column:
@@ -99,30 +95,43 @@ def _scan(docs: DataFrame, carry: list[str]) -> DataFrame:
     first = F.get("spans", F.lit(0))
     start = F.greatest(first["start"] - REACH, F.lit(0))
     return spans.select(
-        "number", "row", "doc_id", "spans", _blanked(F.col("text")).alias("rest"),
+        "number", "row", "doc_id", "spans", _without_emails(F.col("text")).alias("rest"),
         F.array_distinct(F.flatten(F.transform("spans", _owners))).alias("owners"),
         F.xxhash64(F.substring(F.col("text"), start + 1, first["end"] + REACH - start)).alias("place"))
 
 
 def _telling(scanned: DataFrame, words: Column, disclosure: float, chance: float) -> DataFrame:
-    """Hashes of the terms that give personal data away (column ``word``)."""
-    pairs = (scanned.where(F.size("owners") > 0).select("place", "owners", F.explode(words).alias("word"))
-             .select("place", "word", F.explode("owners").alias("owner")))
-    together = materialize(pairs.groupBy("owner", "word", "place").agg(F.count(F.lit(1)).alias("rows"))
-                           .groupBy("owner", "word").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("both")))
-    owners = (scanned.select("place", F.explode("owners").alias("owner")).distinct()
-              .groupBy("owner").agg(F.count(F.lit(1)).alias("with_owner")))
+    """Hashes of the terms that give personal data away (column ``word``).
+
+    Owners that stand in the same rows have the same figures, so each word of a
+    row is paired with its groups of such owners, not with every owner.
+    """
+    held = scanned.where(F.size("owners") > 0)
+    by_owner = held.select("number", "place", F.explode("owners").alias("owner"))
+    owners = materialize(by_owner.groupBy("owner", "place").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("number")).alias("a"), F.bit_xor(F.xxhash64("number", F.lit(1))).alias("b"))
+        .groupBy("owner").agg(F.count(F.lit(1)).alias("with_owner"),
+                              F.xxhash64(F.sum("n"), F.bit_xor("a"), F.bit_xor("b")).alias("group")))
+    groups = owners.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.first("with_owner").alias("with_owner"))
+    in_row = by_owner.join(owners, "owner").groupBy("number").agg(F.collect_set("group").alias("groups"))
+    pairs = (held.select("number", "place", words.alias("words")).join(in_row, "number")
+             .select("place", "groups", F.explode("words").alias("word")).select("place", "word", F.explode("groups").alias("group")))
+    together = materialize(pairs.groupBy("group", "word", "place").agg(F.count(F.lit(1)).alias("rows"))
+                           .groupBy("group", "word").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("both"))
+                           .join(groups, "group"))
     terms = scanned.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("with_word"))
-    total, n_pairs, n_owners = scanned.count(), together.count(), owners.count()
+    total, n_owners = scanned.count(), owners.count()
+    n_pairs = together.agg(F.sum("members")).first()[0] or 0
+    own = owners.select("group", F.col("owner").alias("word"), F.lit(True).alias("own"))
     # Copies of a text count once, here as in ``both``.
-    joined = together.join(owners, "owner").where(F.col("with_owner") < total).join(terms, "word").withColumn(
+    joined = together.where(F.col("with_owner") < total).join(terms, "word").join(own, ["group", "word"], "left").withColumn(
         "with_word", F.col("with_word") - F.col("rows") + F.col("both"))
     share, expected = F.col("both") / F.col("with_word"), F.col("with_owner") / F.lit(float(total))
     # Chernoff's bound on the chance of so many common rows, against the number of pairs that are
     # tried.  Whether an address holds the very term is tried once per address only.
     surprise = F.col("with_word") * (share * F.log(share / expected) + F.when(
         share < 1, (1 - share) * F.log((1 - share) / (1 - expected))).otherwise(0.0))
-    tried = F.when(F.col("owner") == F.col("word"), log(max(n_owners, 1) / chance)).otherwise(log(max(n_pairs, 1) / chance))
+    tried = F.when(F.col("own"), log(max(n_owners, 1) / chance)).otherwise(log(max(n_pairs, 1) / chance))
     return joined.where((F.log(share / expected) >= -disclosure * F.log(expected)) & (surprise >= tried)
                         ).select("word").distinct()
 
@@ -164,14 +173,15 @@ def redact(docs: DataFrame) -> DataFrame:
     """
     text, names = F.col("row.text").cast("string"), F.lit([f"[{k.upper()}]" for k in KINDS])
 
-    def cut(done: Column, span: Column) -> Column:
-        fresh = F.array(F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.get(names, span["kind"]))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(
-            span["start"] >= done["at"], F.concat(done["parts"], fresh)).otherwise(done["parts"]).alias("parts"))
+    def cut(characters: Column) -> Column:
+        """What lies before each span and its kind, and what follows the last one."""
+        part = lambda start, end: F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+        before = running(F.transform("spans", lambda s: s["end"]), F.greatest)
+        parts = F.zip_with("spans", before, lambda s, done: F.when(
+            s["start"] >= done, F.concat(part(done, s["start"]), F.get(names, s["kind"]))).otherwise(""))
+        return F.concat(F.array_join(parts, ""), part(F.array_max(F.transform("spans", lambda s: s["end"])), F.size(characters)))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate("spans", begin, cut, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+    clean = let(F.split(text, ""), cut)
     found = find_private(docs, docs.columns)
     return found.select(F.col("row").withField("text", F.when(F.size("spans") > 0, clean).otherwise(text)).alias("row")
                         ).select("row.*")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,32 @@ def words_of(text: str | Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], group: int = 256) -> Column:
+    """For each element of an array of integers, what ``combine`` makes of 0 and all elements before it.
+
+    ``combine`` is associative, as a sum or a maximum is.  Appending to an array
+    copies it, so elements are combined in groups, and then the groups.
+    """
+    def scan(items: Column, first: Column) -> Column:
+        begin = F.struct(first.alias("at"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(items, begin, lambda done, item: F.struct(
+            combine(done["at"], item).cast("int").alias("at"), F.array_append(done["before"], done["at"]).alias("before")))["before"]
+
+    def in_groups(items: Column) -> Column:
+        groups = F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / group).cast("int")),
+                             lambda g: F.slice(items, g * group + 1, F.lit(group)))
+        return let(groups, lambda parts: F.flatten(F.zip_with(
+            parts, scan(F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda a, b: combine(a, b).cast("int"))),
+                        F.lit(0)), scan)))
+
+    return let(values, lambda items: F.when(F.size(items) > 0, in_groups(items)).otherwise(F.array().cast("array<int>")))
+
+
 def with_window_hashes(df: DataFrame, words: str, size: int, name: str) -> DataFrame:
     """Add array ``name``: a hash for every ``size`` consecutive ``words``.
 
