@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,7 +167,8 @@ def dedupe_repeats(events: DataFrame, key: list[str], time_col: str,
     instants = staged.select(*key, F.col(time_col).alias("poll_ts")).distinct()
     kept = context.refresh_instants(instants, key, {"keep_at": min_gap})
     kept = kept.filter(F.col("keep_at") == F.col("_secs")).select(*key, "_secs")
-    return (staged.join(kept, [*key, "_secs"], "left_semi")
+    same = reduce(and_, [staged[c].eqNullSafe(kept[c]) for c in (*key, "_secs")])
+    return (staged.join(kept, same, "left_semi")
             .dropDuplicates([*key, "_secs"]).drop("_secs"))
 
 
