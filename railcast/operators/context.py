@@ -50,9 +50,14 @@ def attach_crowding(events: DataFrame, readings: DataFrame, at: str,
 
 
 def attach_severity(events: DataFrame, severity: DataFrame, at: str,
-                    line_col: str = "line_id", name: str = "status_severity") -> DataFrame:
-    """Mean severity of the line in the latest snapshot at or before ``at`` listing it."""
-    right = (severity.filter(F.col("mean_severity").isNotNull())
+                    line_col: str = "line_id", name: str = "status_severity",
+                    reported: bool = True) -> DataFrame:
+    """Mean severity of the line in the latest snapshot at or before ``at`` listing it.
+
+    With ``reported`` a snapshot that lists the line without any report is passed
+    over; else it gives null.
+    """
+    right = (severity.filter(F.col("mean_severity").isNotNull() | F.lit(not reported))
              .select(F.col("line_id").alias(line_col),
                      F.unix_micros("observed_at").alias("_obs"),
                      "snapshot_id", F.col("mean_severity").alias(name)))
