@@ -9,11 +9,10 @@ Batch design, all built-in Spark operators:
 
 1. Successful polls get a per-line sequence number (``poll_seq``), chunked
    by day, so absence is "no row at seq s".
-2. Presence rows (key, seq) become runs by two anti joins on (key, seq +- 1).
-   The join keys include the sequence number, so one busy vehicle or line
-   never lands in a single task.
-3. Run starts pair with run ends through a bucketed forward as-of join.
-4. Hold policy: each run, taken as the start of an episode, closes at the
+2. Presence rows (key, seq) become runs by one window per key and chunk of
+   polls, so a busy vehicle is spread over many tasks.  Runs at the edges of
+   chunks are then put together.
+3. Hold policy: each run, taken as the start of an episode, closes at the
    first absent poll at or after ``x = max(first poll after predicted - 600 s,
    run end + 1)``.  A run j surely starts an episode when every earlier run's
    ``x`` is below j's first poll, which splits each vehicle's history into
@@ -24,9 +23,8 @@ Batch design, all built-in Spark operators:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railcast.functions.times import SECONDS_PER_DAY, epoch_seconds
@@ -43,10 +41,6 @@ RUN_CHUNK = 4096
 NEVER = 1 << 62
 
 
-def _on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def poll_index(polls: DataFrame) -> DataFrame:
     """Successful polls numbered 1..n per line in (poll_ts, poll_id) order."""
     idx = polls.select("line_id", "poll_id", "poll_ts").distinct()
@@ -55,36 +49,48 @@ def poll_index(polls: DataFrame) -> DataFrame:
                                    order=["poll_ts", "poll_id"], name="poll_seq"))
 
 
+def _first_known(name: str, order: str) -> Column:
+    return F.min_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name)
+
+
 def presence(predictions: DataFrame, index: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per (key, poll) holding the vehicle, with its first row's values."""
+    """One row per (key, poll) holding the vehicle, with its first row's values and first known ``towards``."""
     rows = predictions.filter(F.col("vehicle_id").isNotNull())
     group = ["line_id", "poll_id", *[k for k in key if k != "line_id"]]
     first = rows.groupBy(*group).agg(F.min_by(
-        F.struct("station", "stop_id", "expected_arrival"), "pos").alias("first"))
+        F.struct("station", "stop_id", "expected_arrival"), "pos").alias("first"),
+        _first_known("towards", "pos"))
     idx = index.select("line_id", "poll_id", "poll_seq", "poll_ts")
-    return materialize(first.join(idx, ["line_id", "poll_id"]).drop("poll_id"))
+    return first.join(idx, ["line_id", "poll_id"]).drop("poll_id")
 
 
 def presence_runs(present: DataFrame, key: Sequence[str]) -> DataFrame:
     """Maximal runs of consecutive polls holding each key.
 
-    Columns: key, first_seq, last_seq, first_poll_ts, last_poll_ts, first.
+    Columns: key, first_seq, last_seq, first_poll_ts, last_poll_ts, first, towards.
+    Within a chunk of polls, a run is where sequence number and row number rise
+    together.  Only runs at the edge of a chunk, two at most, can go on in the
+    next one, and are put together there.
     """
     key = list(key)
-    p = present.select(*key, "poll_seq", "poll_ts", "first")
-    shifted_up = p.select(*key, (F.col("poll_seq") + 1).alias("poll_seq"))
-    shifted_down = p.select(*key, (F.col("poll_seq") - 1).alias("poll_seq"))
-    starts = p.join(shifted_up, _on(p, shifted_up, [*key, "poll_seq"]), "left_anti")
-    ends = p.join(shifted_down, _on(p, shifted_down, [*key, "poll_seq"]), "left_anti")
-    ends = ends.select(*key, F.col("poll_seq").alias("end_seq"),
-                       F.col("poll_ts").alias("end_ts"))
-    runs = asof_join(starts, ends, on=key, left_time="poll_seq", right_time="end_seq",
-                     columns=["end_seq", "end_ts"], direction="forward", inclusive=True,
-                     bucket_width=RUN_CHUNK)
-    return materialize(runs.select(*key, F.col("poll_seq").alias("first_seq"),
-                                   F.col("end_seq").alias("last_seq"),
-                                   F.col("poll_ts").alias("first_poll_ts"),
-                                   F.col("end_ts").alias("last_poll_ts"), "first"))
+
+    def merged(rows: DataFrame, *group: str) -> DataFrame:
+        return rows.groupBy(*key, *group).agg(
+            F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"),
+            F.min("first_poll_ts").alias("first_poll_ts"), F.max("last_poll_ts").alias("last_poll_ts"),
+            F.min_by("first", "first_seq").alias("first"), _first_known("towards", "first_seq")).drop(*group)
+
+    seq = F.col("poll_seq")
+    in_chunk = Window.partitionBy(*key, "_chunk").orderBy("poll_seq")
+    rows = present.withColumn("_chunk", F.floor(seq / RUN_CHUNK)).withColumn("_run", seq - F.row_number().over(in_chunk))
+    runs = materialize(merged(rows.select(
+        *key, "_chunk", "_run", seq.alias("first_seq"), seq.alias("last_seq"), F.col("poll_ts").alias("first_poll_ts"),
+        F.col("poll_ts").alias("last_poll_ts"), "first", "towards"), "_chunk", "_run"))
+    edge = (F.col("first_seq") % RUN_CHUNK == 0) | ((F.col("last_seq") + 1) % RUN_CHUNK == 0)
+    in_order = Window.partitionBy(*key).orderBy("first_seq")
+    begins = F.when(F.lag("last_seq").over(in_order) == F.col("first_seq") - 1, 0).otherwise(1)
+    stitched = runs.filter(edge).withColumn("_begins", begins).withColumn("_run", F.sum("_begins").over(in_order))
+    return runs.filter(~edge).unionByName(merged(stitched.drop("_begins"), "_run"))
 
 
 def first_predictions(predictions: DataFrame, index: DataFrame) -> DataFrame:
@@ -201,12 +207,33 @@ def detect_station_arrivals(predictions: DataFrame, index: DataFrame,
     runs = presence_runs(presence(predictions, index, key), key)
     episodes = runs.select("line_id", "station", "vehicle_id",
                            F.col("first.stop_id").alias("stop_id"),
-                           F.col("first.expected_arrival").alias("expected_arrival"),
+                           F.col("first.expected_arrival").alias("expected_arrival"), "towards",
                            (F.col("last_seq") + 1).alias("close_seq"))
     arrivals = _close(episodes, index).filter(F.col("delay") > -cancel_seconds)
     return arrivals.select("line_id", "station", "vehicle_id", "stop_id",
                            F.col("expected_arrival").alias("predicted_time"),
-                           "actual_time", "delay")
+                           "actual_time", "delay", "towards")
+
+
+def legs(predictions: DataFrame, index: DataFrame) -> DataFrame:
+    """Neighbouring arrivals of a vehicle at two stations, with no poll in between that misses it.
+
+    Returns line_id, from_station, to_station and seconds.  Arrivals at the same
+    time give no leg, since their order is unknown.
+    """
+    key = ["line_id", "vehicle_id"]
+    polls = index.groupBy("line_id", "poll_ts").agg(F.min("poll_seq").alias("seq")).withColumnRenamed("poll_ts", "actual_time")
+    stops = (detect_station_arrivals(predictions, index).groupBy(*key, "actual_time")
+             .agg(F.count(F.lit(1)).alias("n"), F.first("station").alias("station")).join(polls, ["line_id", "actual_time"]))
+    in_order = Window.partitionBy(*key).orderBy("actual_time")
+    then = lambda name: F.lead(name).over(in_order).alias(f"next_{name}")
+    pairs = stops.select(*key, "seq", "n", "station", "actual_time", *map(then, ("seq", "n", "station", "actual_time")))
+    moved = pairs.filter("n = 1 and next_n = 1 and station <> next_station")
+    runs = presence_runs(presence(predictions, index, key), key).withColumn("began", F.col("first_seq"))
+    seen = asof_join(moved, runs, on=key, left_time="seq", right_time="began", columns=["last_seq"], bucket_width=RUN_CHUNK)
+    return seen.filter(F.col("last_seq") >= F.col("next_seq") - 1).select(
+        "line_id", F.col("station").alias("from_station"), F.col("next_station").alias("to_station"),
+        (epoch_seconds(F.col("next_actual_time")) - epoch_seconds(F.col("actual_time"))).alias("seconds"))
 
 
 def countdown_errors(predictions: DataFrame, index: DataFrame,

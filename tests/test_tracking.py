@@ -91,3 +91,15 @@ def test_hold_policy_short_example(spark):
     got = sorted((r.vehicle_id, r.station, _secs(r.actual_time), r.delay)
                  for r in tracking.detect_arrivals(preds, index).collect())
     assert got == [("A", "X", 20, 5), ("B", "X", 30, -590), ("C", "Y", 30, 5)]
+
+
+def test_runs_go_on_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr(tracking, "RUN_CHUNK", 3)
+    # Made-up polls: A is there in all but one, B in every other pair, C once.
+    polls = {i * 60: [("A", "X", i * 60 + 90)] * (i != 10) + [("B", "Y", i * 60 + 30)] * (i % 4 < 2) + [("C", "X", 500)] * (i == 5)
+             for i in range(20)}
+    preds, index = _run(spark, polls)
+    runs = sorted((r.vehicle_id, _secs(r.first_poll_ts) // 60, r.polls) for r in tracking.first_predictions(preds, index).collect())
+    assert runs == [("A", 0, 10), ("A", 11, 9), *[("B", i, 2) for i in range(0, 20, 4)], ("C", 5, 1)]
+    found = tracking.detect_arrivals(preds, index).collect()
+    assert sorted((r.vehicle_id, r.station, _secs(r.predicted_time), _secs(r.actual_time)) for r in found) == sequential_hold(polls)
