@@ -100,13 +100,12 @@ def features(docs: DataFrame, learned: set[str]) -> DataFrame:
     return counted.mapInArrow(scan, "doc_id long, " + ", ".join(f"{n} double" for n in FEATURES))
 
 
-def learn_terms(labelled: DataFrame, least_share: float = 0.6, least_evidence: float = 27.0,
-                most_terms: int = 5_000) -> set[str]:
+def learn_terms(labelled: DataFrame, least_share: float = 0.6, least_evidence: float = 27.0) -> set[str]:
     """Words and word beginnings that mark toxic texts in ``labelled`` (text, toxic).
 
     A term counts if most of the texts with it are toxic, and if that is far
-    from chance by the log-likelihood ratio.  The strongest ``most_terms`` are
-    returned; a term that ends with ``-`` is a beginning.
+    from chance by the log-likelihood ratio.  A term that ends with ``-`` is a
+    beginning.  ``labelled`` is a sample of bounded size, and so are its terms.
     """
     total, toxic = labelled.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     if not toxic or toxic == total:
@@ -120,8 +119,7 @@ def learn_terms(labelled: DataFrame, least_share: float = 0.6, least_evidence: f
     evidence = 2 * (F.col("bad") * F.log(share / prior)
                     + F.when(share < 1, (F.col("all") - F.col("bad")) * F.log((1 - share) / (1 - prior))).otherwise(0))
     strong = (counts.where((share >= least_share) & (share > prior)).withColumn("evidence", evidence)
-              .where(F.col("evidence") >= least_evidence)
-              .orderBy(F.desc("evidence"), "term").limit(most_terms))
+              .where(F.col("evidence") >= least_evidence))
     return {row["term"] for row in strong.select("term").collect()}
 
 
