@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Row
 
 from railcast.operators.context import Holder
+from railcast.streaming.predictions import LatestReading
 from railcast.streaming.repeats import FirstArrivals
 from railcast.streaming.tracker import Policy, VehicleTracker
 from tests.states import Handle, Watermark
@@ -116,3 +117,19 @@ def test_refreshes_match_a_plain_loop():
             for t, held in zip(times, found):
                 last = t if t - last >= period else last
                 assert held[i] == last
+
+
+def test_a_reading_that_lands_after_its_request_counts():
+    def row(second: int, value: float | None = None, request: int | None = None) -> Row:
+        return Row(micros=second * SECOND, tie=0.0, value=value, request_id=request, canonical="Oak", stop_id="s", line_id="l")
+
+    latest = LatestReading()
+    latest.init(Handle())
+    answered = lambda second: [(a.request_id, a.value) for a in latest.handleExpiredTimer(
+        ("crowding", "s", 0), Watermark(second * 1000), None)]
+    list(latest.handleInputRows((), iter([row(10, request=1), row(50, request=2), row(100, request=3)]), None))
+    assert answered(10) == []
+    list(latest.handleInputRows((), iter([row(20, 0.2), row(50, 0.5), row(51, 0.6)]), None))
+    assert answered(60) == [(1, None), (2, 0.5)]
+    list(latest.handleInputRows((), iter([row(101, 0.9)]), None))
+    assert answered(200) == [(3, 0.6)] and len(latest.readings.get()) == 1
