@@ -1,40 +1,24 @@
-"""Delay regressors on MLlib: fit, tune, refit, evaluate, save and score.
+"""Delay regressors on MLlib: fit, refit, evaluate, save and score.
 
-The search is a small successive-halving loop (every setting with a short
-budget, the better half again with the full budget) over settings of
-boosted trees.  Every finished trial is appended to a trial
-log, and a restarted search skips settings already logged.  Each trial is
-one distributed MLlib fit; only the list of settings lives on the driver.
+Boosted models grow tree by tree and can go on from trees that were grown
+before.  What they learn from and how they are judged is summed up exactly, so
+stopping and going on gives the same trees as growing them at one go.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from railcast.functions.names import truncate_seconds
-from railcast.sources.store import path_exists
-
-TRIAL_SCHEMA = StructType([StructField("trial_id", StringType()),
-                           StructField("settings", StringType()),
-                           StructField("val_mae", DoubleType())])
-#: Default search space and budgets (rounds = trees).
-DEFAULT_SETTINGS = (
-    {"family": "trees", "maxDepth": 2, "stepSize": 0.3, "clip": 60.0},
-    {"family": "trees", "maxDepth": 4, "stepSize": 0.3, "clip": 60.0},
-    {"family": "trees", "maxDepth": 2, "stepSize": 0.5, "clip": 180.0},
-    {"family": "trees", "maxDepth": 4, "stepSize": 0.5, "clip": 180.0},
-)
-SEARCH_BUDGETS = (4, 12)
+
+#: After so many rounds the sums of all trees so far are kept, not computed again.
+KEEP_SUMS_EVERY = 5
 REFIT_ROUNDS = 50
 PATIENCE = 2
 
@@ -49,6 +33,18 @@ def regressor(settings: dict, rounds: int) -> LinearRegression:
                             elasticNetParam=float(settings.get("elasticNetParam", 0.0)), solver="l-bfgs")
 
 
+class Grown(NamedTuple):
+    """Trees of a boosted model, oldest first, and its errors on the validation rows.
+
+    ``losses`` has the squared error after each new round; ``mae`` is the
+    absolute error after the last.
+    """
+
+    trees: list
+    losses: list[float]
+    mae: float | None
+
+
 class Boosted(NamedTuple):
     """A boosted model, the validation errors after each round, and the round it keeps."""
 
@@ -57,51 +53,93 @@ class Boosted(NamedTuple):
     best: int
 
 
-def boost(train: DataFrame, settings: dict, rounds: int, validation: DataFrame | None = None,
-          patience: int = PATIENCE) -> Boosted:
-    """Boost small trees from the median label, one round at a time.
+def exact_mean(value: Column) -> Column:
+    """Mean of ``value``, to the millionth: the same in whatever order rows are added up."""
+    return F.avg(F.round(value, 6).cast("decimal(28,6)")).cast("double")
+
+
+def middle_label(train: DataFrame) -> float:
+    """Median label in whole seconds, where boosting starts."""
+    return float(train.agg(F.percentile(F.round("label"), F.lit(0.5))).first()[0] or 0.0)
+
 
-    Each tree fits what is left of the labels, cut to ``clip`` seconds, so that
-    the few very long delays don't pull all predictions up and the absolute
-    error stays small.  With ``validation`` rows, training stops after
-    ``patience`` rounds without a lower squared error there, and the trees up to
-    the best round are kept.
+def grow(train: DataFrame, settings: dict, start: float, trees: list, rounds: int,
+         validation: DataFrame | None = None, patience: int | None = None,
+         lowest: float = float("inf")) -> Grown:
+    """Add trees to ``trees`` until there are ``rounds``.
+
+    Each tree fits what the earlier ones leave of the labels, cut to ``clip``
+    seconds, so that the few very long delays don't pull all predictions up and
+    the absolute error stays small.  With ``validation`` rows it stops after
+    ``patience`` rounds without a squared error there below ``lowest`` and below
+    those of the rounds before.
     """
     step, clip = float(settings.get("stepSize", 0.3)), float(settings.get("clip", 60.0))
-    start = train.agg(F.percentile_approx("label", 0.5, 10_000)).first()[0] or 0.0
-    trees: list = []
-    losses: list[float] = []
-    best = stale = 0
-    known = train.select("label", "features").withColumn("_sum", F.lit(float(start)))
-    probe = validation.select("label", "features").withColumn("_sum", F.lit(float(start))) if validation is not None else None
-
-    def grown(frame: DataFrame, tree) -> DataFrame:
+    trees, losses, stale, kept = list(trees), [], 0, []
+
+    def begin(frame: DataFrame) -> DataFrame:
+        frame = frame.select("label", "features").withColumn("_sum", F.lit(start))
+        for tree in trees:
+            frame = add(frame, tree)
+        return frame
+
+    def add(frame: DataFrame, tree) -> DataFrame:
         name = tree.getPredictionCol()
         return tree.transform(frame).withColumn("_sum", F.col("_sum") + step * F.col(name)).drop(name)
 
+    def keep(frames: list[DataFrame]) -> list[DataFrame]:
+        held = [frame.persist() for frame in frames]
+        for frame in held:
+            frame.count()
+        while kept:
+            kept.pop().unpersist()
+        kept.extend(held)
+        return held
+
+    frames = [begin(frame) for frame in (train, validation) if frame is not None]
+    # Sixteenths of a second add up without rounding errors.
+    left = F.round(F.least(F.greatest(F.col("label") - F.col("_sum"), F.lit(-clip)), F.lit(clip)) * 16) / 16
+    error = F.col("label") - F.col("_sum")
     while len(trees) < rounds:
-        left = F.least(F.greatest(F.col("label") - F.col("_sum"), F.lit(-clip)), F.lit(clip))
+        if not kept or len(trees) % KEEP_SUMS_EVERY == 0:
+            frames = keep(frames)
         tree = DecisionTreeRegressor(
             featuresCol="features", labelCol="_left", predictionCol=f"_tree{len(trees)}",
-            maxDepth=int(settings.get("maxDepth", 3)), seed=7).fit(known.withColumn("_left", left))
+            maxDepth=int(settings.get("maxDepth", 3)), seed=7).fit(frames[0].withColumn("_left", left))
         trees.append(tree)
-        known = grown(known, tree)
-        if probe is None:
-            best = len(trees)
+        frames = [add(frame, tree) for frame in frames]
+        if validation is None:
             continue
-        probe = grown(probe, tree)
-        error = F.col("label") - F.col("_sum")
-        loss = probe.agg(F.avg(error * error)).first()[0]
+        loss = frames[1].agg(exact_mean(error * error)).first()[0]
         losses.append(float("inf") if loss is None else loss)
-        if not best or losses[-1] < losses[best - 1]:
-            best, stale = len(losses), 0
-        else:
-            stale += 1
-            if stale >= patience:
-                break
-    total = " + ".join(tree.getPredictionCol() for tree in trees[:best])
-    added = SQLTransformer(statement=f"SELECT *, {float(start)!r}D + {step!r}D * ({total}) AS prediction FROM __THIS__")
-    return Boosted(PipelineModel(stages=[*trees[:best], added]), losses, best)
+        lowest, stale = (losses[-1], 0) if losses[-1] < lowest else (lowest, stale + 1)
+        if stale == patience:
+            break
+    mae = frames[1].agg(exact_mean(F.abs(error))).first()[0] if validation is not None else None
+    while kept:
+        kept.pop().unpersist()
+    return Grown(trees, losses, mae)
+
+
+def ensemble(settings: dict, start: float, trees: list) -> PipelineModel:
+    """The boosted model that ``trees`` make up."""
+    step = float(settings.get("stepSize", 0.3))
+    total = " + ".join(tree.getPredictionCol() for tree in trees)
+    added = SQLTransformer(statement=f"SELECT *, {start!r}D + {step!r}D * ({total}) AS prediction FROM __THIS__")
+    return PipelineModel(stages=[*trees, added])
+
+
+def boost(train: DataFrame, settings: dict, rounds: int, validation: DataFrame | None = None,
+          patience: int = PATIENCE) -> Boosted:
+    """Boost small trees from the median label, one round at a time.
+
+    With ``validation`` rows, training stops after ``patience`` rounds without a
+    lower squared error there, and the trees up to the best round are kept.
+    """
+    start = middle_label(train)
+    grown = grow(train, settings, start, [], rounds, validation, patience)
+    best = grown.losses.index(min(grown.losses)) + 1 if grown.losses else len(grown.trees)
+    return Boosted(ensemble(settings, start, grown.trees[:best]), grown.losses, best)
 
 
 def fit(settings: dict, rounds: int, train: DataFrame) -> Model:
@@ -126,45 +164,6 @@ def mean_baseline(train: DataFrame, scored: DataFrame) -> DataFrame:
     return evaluate(scored.withColumn("prediction", F.lit(mean).cast("double")))
 
 
-def trial_id(settings: dict, rounds: int) -> str:
-    text = json.dumps({**settings, "rounds": rounds}, sort_keys=True)
-    return hashlib.sha1(text.encode()).hexdigest()[:12]
-
-
-def _mae(model, frame: DataFrame) -> float | None:
-    row = evaluate(model.transform(frame).withColumn("split", F.lit("v"))).first()
-    return None if row is None else row["mae"]
-
-
-def tune(spark: SparkSession, train: DataFrame, validation: DataFrame, trials_path: str,
-         settings: Iterable[dict] = DEFAULT_SETTINGS,
-         budgets: Iterable[int] = SEARCH_BUDGETS) -> DataFrame:
-    """Successive halving over ``settings``; finished trials logged at ``trials_path``.
-
-    ``train`` and ``validation`` hold encoded (label, features) rows.
-    """
-    candidates = list(settings)
-    for budget in budgets:
-        done = (spark.read.schema(TRIAL_SCHEMA).parquet(trials_path)
-                if path_exists(spark, trials_path) else None)
-        finished = ({r["trial_id"]: r["val_mae"] for r in done.collect()} if done is not None
-                    else {})
-        scores = []
-        for s in candidates:
-            tid = trial_id(s, budget)
-            if tid not in finished:
-                model = fit(s, budget, train)
-                mae = _mae(model, validation)
-                spark.createDataFrame(
-                    [(tid, json.dumps({**s, "rounds": budget}, sort_keys=True), mae)],
-                    TRIAL_SCHEMA).write.mode("append").parquet(trials_path)
-                finished[tid] = mae
-            scores.append((finished[tid] if finished[tid] is not None else float("inf"), s))
-        scores.sort(key=lambda t: t[0])
-        candidates = [s for _, s in scores[:max(1, (len(scores) + 1) // 2)]]
-    return spark.read.schema(TRIAL_SCHEMA).parquet(trials_path)
-
-
 def best_trials(trials: DataFrame, k: int = 2) -> DataFrame:
     """The k trials with the smallest validation MAE (ties by trial id)."""
     ranked = trials.filter(F.col("val_mae").isNotNull())

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import random
+import uuid
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railcast.operators import features, model
+from railcast.operators import features, model, refine, search
 from railcast.operators.stages import materialize
+from railcast.plans import common
 from railcast.plans.refine import TRAINING_TABLE_SQL, labelled_examples, training_table
 from railcast.session import shared_dir
+from railcast.sources.store import path_exists
+from railcast.sources.tables import Tables
 
 SCORED_SPLITS = ("train", "test", "validation")
 #: Settings of the quick model used when a plan needs some fitted model.
@@ -86,35 +93,65 @@ def evaluate_model(spark: SparkSession, folder: str) -> DataFrame:
     return train_regressor(spark, folder)
 
 
-def tune_regressor(spark: SparkSession, folder: str, trials_path: str | None = None
-                   ) -> DataFrame:
-    """Resumable successive-halving search; one row per logged trial."""
-    prep = prepare(spark, folder)
-    trials = model.tune(spark, prep.split("train"), prep.split("validation"),
-                        trials_path or shared_dir(spark, "trials"))
+def find_settings(spark: SparkSession, prep: Prepared, out: str) -> DataFrame:
+    """Trials of a search over the prepared examples, each as its last rung left it."""
+    return search.finished_trials(search.search(spark, prep.split("train"), prep.split("validation"), out))
+
+
+def tune_regressor(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Resumable search for the settings with the smallest validation error; one row per trial."""
+    trials = find_settings(spark, prepare(spark, folder), out or shared_dir(spark, "trials"))
     return trials.select("trial_id", "settings", "val_mae")
 
 
-def best_trials(spark: SparkSession, folder: str, k: int = 2,
-                trials_path: str | None = None) -> DataFrame:
-    prep = prepare(spark, folder)
-    trials = model.tune(spark, prep.split("train"), prep.split("validation"),
-                        trials_path or shared_dir(spark, "trials"))
-    return model.best_trials(trials, k).select("rank", "trial_id", "val_mae")
+def best_trials(spark: SparkSession, folder: str, k: int = 2, out: str | None = None) -> DataFrame:
+    """The ``k`` trials of the search with the smallest validation error."""
+    return model.best_trials(tune_regressor(spark, folder, out), k).select("rank", "trial_id", "val_mae")
+
+
+def prepare_once(spark: SparkSession, folder: str, out: str) -> tuple[PipelineModel, DataFrame]:
+    """Encoders and encoded examples of a search: made by its first run, read again by later ones."""
+    log, schema = f"{out}/inputs", "encoders string, examples string"
+    noted = search.entries(spark, log, schema)
+    if not noted:
+        prep, name = prepare(spark, folder), uuid.uuid4().hex
+        prep.encoders.save(f"{out}/encoders-{name}")
+        prep.encoded.write.parquet(f"{out}/examples-{name}")
+        noted = [search.append(spark, log, schema, (f"{out}/encoders-{name}", f"{out}/examples-{name}"))]
+    return PipelineModel.load(noted[0].encoders), spark.read.parquet(noted[0].examples)
+
+
+def search_delay_model(spark: SparkSession, folder: str, out: str | None = None,
+                       **options: object) -> DataFrame:
+    """Search for the best delay model; one row per trial and rung it trained in.
+
+    Everything is kept under ``out``.  Called again with the same ``out``, after
+    a stop or not, it goes on from there and repeats no finished rung.  The best
+    trial's model is saved together with its encoders; the table ``best`` under
+    ``out`` names its place.  ``options`` are those of ``search.search``.
+    """
+    out = out or shared_dir(spark, "search")
+    encoders, examples = prepare_once(spark, folder, out)
+    train, validation = (examples.filter(F.col("split") == name) for name in ("train", "validation"))
+    rungs = search.search(spark, train, validation, out, **options)
+    best = model.best_trials(search.finished_trials(rungs), 1).first()
+    log, schema = f"{out}/best", "trial_id string, model string"
+    if best and best.trial_id not in {r.trial_id for r in search.entries(spark, log, schema)}:
+        path = f"{out}/model-{uuid.uuid4().hex}"
+        model.full_model(encoders, search.trained_model(spark, train, out, best.trial_id)).save(path)
+        search.append(spark, log, schema, (best.trial_id, path))
+    return rungs
 
 
 def _best_settings(trials: DataFrame) -> dict:
     best = model.best_trials(trials, 1).first()
-    settings = json.loads(best["settings"]) if best else dict(model.DEFAULT_SETTINGS[0])
-    settings.pop("rounds", None)
-    return settings
+    return json.loads(best["settings"]) if best else {"family": "trees"}
 
 
-def refit_best(spark: SparkSession, folder: str, trials_path: str | None = None) -> DataFrame:
+def refit_best(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Refit the best trial with early stopping; one row per round run."""
     prep = prepare(spark, folder)
-    trials = model.tune(spark, prep.split("train"), prep.split("validation"),
-                        trials_path or shared_dir(spark, "trials"))
+    trials = find_settings(spark, prep, out or shared_dir(spark, "trials"))
     _, rounds = model.refit_best(spark, _best_settings(trials), prep.split("train"),
                                  prep.split("validation"))
     return rounds
@@ -157,8 +194,7 @@ def train_and_save(spark: SparkSession, prep: Prepared, out: str) -> PipelineMod
     The trial log and the model lie under ``out``; returns the model loaded from there.
     """
     train, val = prep.split("train"), prep.split("validation")
-    trials = model.tune(spark, train, val, f"{out}/trials")
-    fitted, _ = model.refit_best(spark, _best_settings(trials), train, val)
+    fitted, _ = model.refit_best(spark, _best_settings(find_settings(spark, prep, f"{out}/trials")), train, val)
     model.save_model(model.full_model(prep.encoders, fitted), f"{out}/model")
     return model.load_model(f"{out}/model")
 
@@ -170,6 +206,93 @@ def train_delay_model(spark: SparkSession, folder: str, out: str | None = None)
     return model.evaluate(score_splits(trained, prep.labelled))
 
 
+def mean_error(scored: DataFrame, name: str) -> DataFrame:
+    """Mean absolute error of the predictions per value of the column ``name``."""
+    return scored.groupBy(name).agg(model.exact_mean(F.abs(F.col("prediction") - F.col("time_diff"))).alias("mae"))
+
+
+def exchange_features(examples: DataFrame, names: list[str], seed: int) -> DataFrame:
+    """``examples`` once unchanged and once per feature with that feature's values exchanged.
+
+    ``shuffled`` names the exchanged feature; it is null in the unchanged rows.
+    ``examples`` are numbered without gaps in a random order (``shuffle_rank``).
+    Each feature takes its values from the row a random distance further on in
+    that order, so every value is used once and nulls move like values.
+    """
+    first, count = examples.agg(F.min("shuffle_rank"), F.count(F.lit(1))).first()
+    draw = random.Random(seed)
+    moves = [(name, draw.randrange(1, count) if count > 1 else 0) for name in names]
+    move = F.explode(F.array(*[F.struct(F.lit(name).alias("shuffled"), F.lit(far).alias("far")) for name, far in moves]))
+    position = F.col("shuffle_rank") - F.lit(first)
+    asked = examples.select("*", move.alias("move")).select(*examples.columns, "move.*").withColumn("_giver", F.pmod(position + F.col("far"), F.lit(max(count or 0, 1))))
+    givers = examples.select(position.alias("_giver"), F.struct(*names).alias("_given"))
+    changed = asked.join(givers, "_giver").withColumns({
+        name: F.when(F.col("shuffled") == name, F.col(f"_given.{name}")).otherwise(F.col(name)) for name in names})
+    return examples.withColumn("shuffled", F.lit(None).cast("string")).unionByName(
+        changed.select(*examples.columns, "shuffled"))
+
+
+def delay_drivers(spark: SparkSession, folder: str, out: str | None = None, seed: int = 7) -> DataFrame:
+    """How much worse the delay model gets on the test split without the help of each feature.
+
+    A model that ``train_delay_model`` saved under ``out`` is used as it is;
+    without one, that job runs first.  The help of a feature is taken away by
+    exchanging its values at random among the test rows.
+    """
+    out = out or shared_dir(spark, "train_job")
+    if path_exists(spark, f"{out}/model/metadata/_SUCCESS"):
+        labelled, trained = labelled_examples(spark, folder), model.load_model(f"{out}/model")
+    else:
+        prep = prepare(spark, folder)
+        labelled, trained = prep.labelled, train_and_save(spark, prep, out)
+    names = [name for name in refine.EXAMPLE_COLUMNS if name != "time_diff"]
+    changed = exchange_features(labelled.filter(F.col("split") == "test"), names, seed)
+    errors = materialize(mean_error(trained.transform(changed), "shuffled"))
+    whole = errors.filter(F.col("shuffled").isNull()).select("mae")
+    return (errors.filter(F.col("shuffled").isNotNull())
+            .select(F.col("shuffled").alias("feature"), F.col("mae").alias("shuffled_mae"))
+            .withColumn("mae", F.lit(whole.first()[0] if not whole.isEmpty() else None).cast("double"))
+            .select("feature", "mae", "shuffled_mae", (F.col("shuffled_mae") - F.col("mae")).alias("loss")))
+
+
+#: First days of the weeks that a backtest predicts.
+TEST_WEEKS = tuple(dt.datetime(2024, 3, day, tzinfo=dt.timezone.utc) for day in (8, 15, 22))
+
+
+def backtest_delay_model(spark: SparkSession, folder: str, weeks: tuple[dt.datetime, ...] = TEST_WEEKS,
+                         out: str | None = None) -> DataFrame:
+    """Train on the time before each week, predict the week, and compare with the plain mean delay.
+
+    Nothing of a week or after it takes part in its training: encoders, search
+    and refit see earlier arrivals only.  Weeks without earlier arrivals or
+    without their own are left out.
+    """
+    out = out or shared_dir(spark, "backtest")
+    t = Tables(spark, folder)
+    events = materialize(refine.enrich_events(t.arrival_log, common.pairs(spark, folder), t.station_places,
+                                              t.weather_hours).rows.select(*refine.EXAMPLE_COLUMNS, "actual_time"))
+    results = []
+    for start in weeks:
+        when = F.col("actual_time")
+        past = events.filter(when < F.lit(start)).drop("actual_time")
+        week = events.filter((when >= F.lit(start)) & (when < F.lit(start + dt.timedelta(days=7))))
+        if past.isEmpty() or week.isEmpty():
+            continue
+        rows, mean = past.agg(F.count(F.lit(1)), model.exact_mean(F.col("time_diff"))).first()
+        trained = train_and_save(spark, encode(refine.split_dataset(past)), f"{out}/{start:%Y-%m-%d}")
+        error = {"mean_mae": F.lit(mean), "model_mae": F.col("prediction")}
+        results.append(trained.transform(week).groupBy(
+            F.lit(start).alias("week_start"), F.lit(rows).alias("train_rows")).agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            *[model.exact_mean(F.abs(F.col("time_diff") - value)).alias(name) for name, value in error.items()]))
+    if not results:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    return reduce(DataFrame.unionByName, results)
+
+
+BACKTEST_SCHEMA = "week_start timestamp, train_rows long, test_rows long, mean_mae double, model_mae double"
+
+
 def delay_by_slot(spark: SparkSession, folder: str) -> DataFrame:
     """Stored delays per line, weekday and half-hour slot: what the model learns to reproduce."""
     return training_table(spark, folder).groupBy("line", "day", "time").agg(

@@ -8,7 +8,8 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from railcast.operators import features, model, refine
+from railcast.operators import features, model, refine, search
+from railcast.plans import train
 
 
 @pytest.fixture(scope="module")
@@ -82,15 +83,69 @@ def test_boosting_stops_after_two_rounds_without_gain(spark, examples):
     assert error["mae"] < base["mae"]
 
 
-def test_a_restarted_search_repeats_no_trial(spark, examples, out_dir, monkeypatch):
-    encoded = features.encoder_pipeline().fit(examples).transform(examples)
-    train, probe = (encoded.filter(F.col("split") == s) for s in ("train", "validation"))
-    settings = model.DEFAULT_SETTINGS[:2]
-    first = model.tune(spark, train, probe, f"{out_dir}/trials", settings, (1, 2)).collect()
-    assert len(first) == 3
-    monkeypatch.setattr(model, "fit", None)
-    again = model.tune(spark, train, probe, f"{out_dir}/trials", settings, (1, 2)).collect()
-    assert sorted(again) == sorted(first)
+@pytest.fixture(scope="module")
+def encoded(spark, examples):
+    frame = features.encoder_pipeline().fit(examples).transform(examples).persist()
+    return [frame.filter(F.col("split") == s).select("label", "features") for s in ("train", "validation")]
+
+
+def test_growing_on_gives_the_trees_of_one_go(encoded):
+    settings = {"maxDepth": 3, "stepSize": 0.5, "clip": 60.0}
+    start = model.middle_label(encoded[0])
+    whole = model.grow(encoded[0], settings, start, [], 7, encoded[1])
+    part = model.grow(encoded[0], settings, start, [], 3, encoded[1])
+    rest = model.grow(encoded[0], settings, start, part.trees, 7, encoded[1])
+    assert part.losses + rest.losses == whole.losses and rest.mae == whole.mae
+    assert [t.toDebugString.split("\n")[1:] for t in rest.trees] == [t.toDebugString.split("\n")[1:] for t in whole.trees]
+
+
+def test_a_restarted_search_repeats_no_rung(spark, encoded, out_dir, monkeypatch):
+    options = {"trials": (4, 2), "most_rounds": 4, "factor": 2}
+    whole = search.search(spark, *encoded, f"{out_dir}/whole", **options).collect()
+    assert sorted((r.bracket, r.rung, r.promoted) for r in whole) == sorted(
+        [(0, 0, True)] * 2 + [(0, 0, False)] * 2 + [(0, 1, True), (0, 1, False), (0, 2, False)]
+        + [(1, 0, True), (1, 0, False), (1, 1, False)])
+    grow, calls = model.grow, []
+
+    def stopping(*args):
+        calls.append(len(args[3]))
+        if len(calls) == 6:
+            raise RuntimeError("stopped")
+        return grow(*args)
+
+    monkeypatch.setattr(model, "grow", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        search.search(spark, *encoded, f"{out_dir}/parts", parallelism=1, **options)
+    again = search.search(spark, *encoded, f"{out_dir}/parts", parallelism=1, **options).collect()
+    assert sorted(again) == sorted(whole) and len(calls) == len(whole) + 1
+    search.search(spark, *encoded, f"{out_dir}/parts", **options)
+    assert len(calls) == len(whole) + 1
+    best = min((r for r in whole if not r.promoted), key=lambda r: r.val_mae)
+    found = search.trained_model(spark, encoded[0], f"{out_dir}/parts", best.trial_id)
+    error = model.evaluate(found.transform(encoded[1]).withColumn("split", F.lit("v"))).first()
+    assert error.mae == pytest.approx(best.val_mae, abs=1e-5)
+
+
+def test_best_trials_rank_by_error_then_id(spark):
+    trials = spark.createDataFrame([("c", "{}", 2.0), ("b", "{}", 1.0), ("a", "{}", 2.0), ("d", "{}", None)],
+                                   "trial_id string, settings string, val_mae double")
+    assert [(r.rank, r.trial_id) for r in model.best_trials(trials, 2).collect()] == [(1, "b"), (2, "a")]
+    assert model.best_trials(trials, 9).count() == 3
+
+
+def test_exchanged_features_keep_all_values(examples):
+    rows = examples.filter(F.col("split") == "test")
+    names = ["station", "crowding", "precipitation"]
+    changed = train.exchange_features(rows, names, 5).collect()
+    before = sorted(rows.collect())
+    assert sorted(r[:-1] for r in changed if r.shuffled is None) == [tuple(r) for r in before]
+    for name in names:
+        after = sorted((r for r in changed if r.shuffled == name), key=lambda r: r.shuffle_rank)
+        by_rank = sorted(before, key=lambda r: r.shuffle_rank)
+        for column in rows.columns:
+            old, new = [r[column] for r in by_rank], [r[column] for r in after]
+            assert sorted(map(str, new)) == sorted(map(str, old))
+            assert (new == old) == (column != name or name == "precipitation")
 
 
 def test_linear_model_takes_more_than_4096_features(spark):
@@ -99,6 +154,7 @@ def test_linear_model_takes_more_than_4096_features(spark):
     scored = model.fit({"family": "linear", "regParam": 0.1}, 20, data).transform(data)
     assert scored.filter(F.abs(F.col("label") - F.col("prediction")) < 1).count() == 60
 
+
 def test_predictions_truncate_toward_zero(spark, examples, out_dir):
     train = examples.filter(F.col("split") == "train")
     full = model.full_model(features.encoder_pipeline().fit(train),
