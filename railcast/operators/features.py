@@ -19,6 +19,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railcast.operators.stages import materialize
+
 NUMERIC_FEATURES = ("crowding", "status_severity", "app_temperature", "precipitation")
 CATEGORICAL_FEATURES = ("station", "line", "time", "day")
 GEO_FEATURES = ("latitude", "longitude")
@@ -69,33 +71,58 @@ def vocabulary(df: DataFrame, features=CATEGORICAL_FEATURES) -> DataFrame:
     return out
 
 
+def values_at_ranks(values: DataFrame, ranks: dict[str, list[int]], slices: int = 1000) -> dict[str, list[float]]:
+    """For each feature the values at some ranks (from 1) of its rows in ascending order.
+
+    ``values`` holds feature, v and the ``count`` of rows with that value.  Each
+    pass counts the rows in even slices of the ranges that still hold a wanted
+    rank, and goes on in the slices that hold them, until those have one value
+    each.  So no task and no driver sees more than the counts of the slices.
+    """
+    found: dict[tuple[str, int], float] = {}
+    # Each open range has the ranks it holds, counted from its own start.
+    ends = values.groupBy("feature").agg(F.min("v").alias("low"), F.max("v").alias("high")).collect()
+    ranges = {(r.feature, r.low, r.high): [(rank, rank) for rank in ranks[r.feature]] for r in ends}
+    while ranges:
+        for (feature, low, high), wanted in ranges.items():
+            if low == high:
+                found |= {(feature, rank): low for rank, _ in wanted}
+        ranges = {bounds: wanted for bounds, wanted in ranges.items() if bounds[1] < bounds[2]}
+        if not ranges:
+            break
+        spans = values.sparkSession.createDataFrame(list(ranges), "feature string, low double, high double")
+        # Halves keep the width finite; the highest value has a slice of its own.
+        part = F.floor((F.col("v") / 2 - F.col("low") / 2) / (F.col("high") / 2 - F.col("low") / 2) * slices)
+        inside = values.join(F.broadcast(spans), "feature").where(F.col("v").between(F.col("low"), F.col("high")))
+        counted = inside.groupBy("feature", "low", "high", part.alias("part")).agg(
+            F.sum("count").alias("rows"), F.min("v").alias("first"), F.max("v").alias("last")).collect()
+        narrower: dict[tuple[str, float, float], list[tuple[int, int]]] = {}
+        for bounds, wanted in ranges.items():
+            before = 0
+            for r in sorted((r for r in counted if (r.feature, r.low, r.high) == bounds), key=lambda r: r.part):
+                held = [(rank, at - before) for rank, at in wanted if before < at <= before + r.rows]
+                if held:
+                    narrower[r.feature, r.first, r.last] = held
+                before += r.rows
+        ranges = narrower
+    return {feature: [found[feature, rank] for rank in wanted if (feature, rank) in found]
+            for feature, wanted in ranks.items()}
+
+
 def quantile_cuts(df: DataFrame, features=GEO_FEATURES, bins: int = QUANTILE_BINS) -> DataFrame:
     """Distinct cut points k/bins (k = 1..bins-1) over the fit rows' values.
 
     Cut k is the smallest value v with at least k/bins of the non-null values
     <= v, found from exact counts of each distinct value.
     """
-    parts = []
-    for f in features:
-        counts = df.filter(F.col(f).isNotNull()).groupBy(F.col(f).alias("v")).count()
-        w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-        cum = counts.withColumn("cum", F.sum("count").over(w))
-        total = F.sum("count").over(Window.partitionBy())
-        cum = cum.withColumn("n", total)
-        ks = F.sequence(F.lit(1), F.lit(bins - 1))
-        # k reached at this value: cum * bins >= k * n and (cum - count) * bins < k * n
-        hit = cum.select("v", F.explode(F.filter(ks, lambda k: (
-            (F.col("cum") * bins >= k * F.col("n"))
-            & ((F.col("cum") - F.col("count")) * bins < k * F.col("n"))))).alias("k"))
-        distinct_cuts = hit.select("v").distinct()
-        rank = Window.orderBy("v")
-        parts.append(distinct_cuts.select(F.lit(f).alias("feature"),
-                                          F.row_number().over(rank).cast("int").alias("cut_index"),
-                                          F.col("v").alias("cut")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    each = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v"))
+                               for f in features])).alias("each")
+    counts = materialize(df.select(each).where("each.v IS NOT NULL").groupBy("each.feature", "each.v").count())
+    totals = {r.feature: r.rows for r in counts.groupBy("feature").agg(F.sum("count").alias("rows")).collect()}
+    ranks = {f: sorted({-(-k * n // bins) for k in range(1, bins)}) for f, n in totals.items()}
+    cuts = [(f, i, cut) for f, values in values_at_ranks(counts, ranks).items()
+            for i, cut in enumerate(sorted(set(values)), start=1)]
+    return df.sparkSession.createDataFrame(cuts, "feature string, cut_index int, cut double")
 
 
 def bin_of(value: Column, cuts: list[float]) -> Column:

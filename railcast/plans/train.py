@@ -282,7 +282,7 @@ def backtest_delay_model(spark: SparkSession, folder: str, weeks: tuple[dt.datet
         trained = train_and_save(spark, encode(refine.split_dataset(past)), f"{out}/{start:%Y-%m-%d}")
         error = {"mean_mae": F.lit(mean), "model_mae": F.col("prediction")}
         results.append(trained.transform(week).groupBy(
-            F.lit(start).alias("week_start"), F.lit(rows).alias("train_rows")).agg(
+            F.lit(start).alias("week_start"), F.lit(rows).cast("long").alias("train_rows")).agg(
             F.count(F.lit(1)).alias("test_rows"),
             *[model.exact_mean(F.abs(F.col("time_diff") - value)).alias(name) for name, value in error.items()]))
     if not results:

@@ -50,6 +50,19 @@ def test_quantile_cuts_and_bins(spark):
     assert bins == [2, 1, len(cuts)]
 
 
+def test_quantile_cuts_equal_those_of_sorted_values(spark):
+    rng = random.Random(8)
+    near = [0.5 + i * 2.0 ** -50 for i in range(9)]
+    values = [rng.choice([rng.gauss(0, 1), rng.choice(near), -1e9, 1e12, 0.25]) for _ in range(400)]
+    rows = [(v, v if i < 3 else None) for i, v in enumerate(values)]
+    got = features.quantile_cuts(spark.createDataFrame(rows, "latitude double, longitude double")).collect()
+    for feature, known in (("latitude", sorted(values)), ("longitude", sorted(values[:3]))):
+        cuts = sorted({known[-(-k * len(known) // 8) - 1] for k in range(1, 8)})
+        assert [r.cut for r in got if r.feature == feature] == cuts
+    empty = spark.createDataFrame([(None, None)], "latitude double, longitude double")
+    assert features.quantile_cuts(empty).count() == 0
+
+
 def test_model_beats_mean_and_survives_reload(spark, examples, out_dir):
     train = examples.filter(F.col("split") == "train")
     encoders = features.encoder_pipeline().fit(train)
@@ -105,21 +118,24 @@ def test_a_restarted_search_repeats_no_rung(spark, encoded, out_dir, monkeypatch
     assert sorted((r.bracket, r.rung, r.promoted) for r in whole) == sorted(
         [(0, 0, True)] * 2 + [(0, 0, False)] * 2 + [(0, 1, True), (0, 1, False), (0, 2, False)]
         + [(1, 0, True), (1, 0, False), (1, 1, False)])
-    grow, calls = model.grow, []
+    grow, calls, logged = model.grow, [], []
 
     def stopping(*args):
         calls.append(len(args[3]))
-        if len(calls) == 6:
+        if len(calls) == 6 and not logged:
             raise RuntimeError("stopped")
         return grow(*args)
 
     monkeypatch.setattr(model, "grow", stopping)
     with pytest.raises(RuntimeError, match="stopped"):
         search.search(spark, *encoded, f"{out_dir}/parts", parallelism=1, **options)
+    logged += search.entries(spark, f"{out_dir}/parts/rungs", search.LOG_SCHEMA)
+    calls.clear()
     again = search.search(spark, *encoded, f"{out_dir}/parts", parallelism=1, **options).collect()
-    assert sorted(again) == sorted(whole) and len(calls) == len(whole) + 1
+    assert sorted(again) == sorted(whole)
+    assert len(logged) == 5 and len(calls) == len(whole) - len(logged)
     search.search(spark, *encoded, f"{out_dir}/parts", **options)
-    assert len(calls) == len(whole) + 1
+    assert len(calls) == len(whole) - len(logged)
     best = min((r for r in whole if not r.promoted), key=lambda r: r.val_mae)
     found = search.trained_model(spark, encoded[0], f"{out_dir}/parts", best.trial_id)
     error = model.evaluate(found.transform(encoded[1]).withColumn("split", F.lit("v"))).first()
