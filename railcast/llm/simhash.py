@@ -91,32 +91,37 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         raise ValueError("max_bits must be 0 to 3: two halves guarantee no more")
     table = _segments(prints)
     crowded = materialize(table.groupBy("part", "key").count().where(F.col("count") > CROWDED).drop("count"))
-    any_crowded = max_bits == 3 and not crowded.isEmpty()
+    any_crowded = not crowded.isEmpty()
     sparse = table.join(crowded, ["part", "key"], "left_anti") if any_crowded else table
     asked = table.select("part", "key", "print").union(_probes(table).select("part", "key", "print"))
     found = (asked.join(sparse.select("part", "key", F.col("print").alias("other")), ["part", "key"])
              .where((F.col("print") != F.col("other"))
                     & (F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= max_bits))
              .select(F.least("print", "other").alias("src"), F.greatest("print", "other").alias("dst")))
-    return found.union(_links_in_crowds(table, crowded)) if any_crowded else found
+    return found.union(_links_in_crowds(table, crowded, max_bits)) if any_crowded else found
 
 
-def _links_in_crowds(table: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Links within 3 bits for the crowded keys, without comparing pairs.
+def _links_in_crowds(table: DataFrame, crowded: DataFrame, max_bits: int) -> DataFrame:
+    """Links within ``max_bits`` for the crowded keys, without comparing pairs.
 
-    ``middle`` is a value of the other half.  Holders of the key at most one bit
-    from a middle are within 3 bits of each other, of holders two bits from it,
-    and of fingerprints one key bit away at most one bit from it.  Every link
-    has such a middle, so tying all of them to one near holder loses none.
+    ``middle`` is a value of the other half.  For 3 bits, holders of the key at
+    most one bit from a middle are within 3 bits of each other, of holders two
+    bits from it, and of fingerprints one key bit away at most one bit from it.
+    Every link has such a middle, so tying all of them to one near holder loses
+    none.  For fewer bits the same holds with shorter distances.
     """
+    reach = max_bits // 2
+
+    def middles(least: int, most: int) -> Column:
+        balls = [_ball("rest", radius) for radius in range(least, most + 1)]
+        return F.explode(F.concat(F.array().cast("array<bigint>"), *balls)).alias("middle")
+
     holders = table.join(crowded, ["part", "key"], "left_semi")
     callers = _probes(table).join(crowded, ["part", "key"], "left_semi")
-    near = F.explode(F.concat(_ball("rest", 0), _ball("rest", 1))).alias("middle")
-    far = F.explode(_ball("rest", 2)).alias("middle")
-    close = holders.select("part", "key", near, "print")
+    close = holders.select("part", "key", middles(0, reach), "print")
     centre = close.groupBy("part", "key", "middle").agg(F.min("print").alias("src"))
-    around = close.union(holders.select("part", "key", far, "print")).union(
-        callers.select("part", "key", near, "print"))
+    around = close.union(holders.select("part", "key", middles(reach + 1, max_bits - reach), "print")).union(
+        callers.select("part", "key", middles(0, max_bits - 1 - reach), "print"))
     return (around.join(centre, ["part", "key", "middle"]).where("src <> print")
             .select("src", F.col("print").alias("dst")))
 

@@ -31,16 +31,16 @@ def plain_fingerprint(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-@pytest.mark.parametrize("crowded", [0, 64])
-def test_fingerprint_links_match_brute_force(spark, monkeypatch, crowded):
+@pytest.mark.parametrize("crowded, most", [(0, 3), (64, 3), (0, 2), (0, 1), (0, 0)])
+def test_fingerprint_links_match_brute_force(spark, monkeypatch, crowded, most):
     monkeypatch.setattr(simhash, "CROWDED", crowded)
     rng = random.Random(5)
     centres = [rng.getrandbits(64) for _ in range(12)]
     values = list({c ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(7))) for c in centres for _ in range(12)})
     signed = [v - 2**64 if v >= 2**63 else v for v in values]
-    edges = simhash.links(spark.createDataFrame([(v,) for v in signed], "print long"))
+    edges = simhash.links(spark.createDataFrame([(v,) for v in signed], "print long"), most)
     roots = {r["node"]: r["root"] for r in connected_components(edges).collect()}
-    expected = components(values)
+    expected = components(values, most)
     groups = {}
     for value, root in zip(signed, expected):
         groups.setdefault(root, set()).add(roots.get(value, value))
