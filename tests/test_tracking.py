@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from railcast.operators import tracking
 from railcast.sources import feeds
@@ -103,3 +105,11 @@ def test_runs_go_on_across_chunks(spark, monkeypatch):
     assert runs == [("A", 0, 10), ("A", 11, 9), *[("B", i, 2) for i in range(0, 20, 4)], ("C", 5, 1)]
     found = tracking.detect_arrivals(preds, index).collect()
     assert sorted((r.vehicle_id, r.station, _secs(r.predicted_time), _secs(r.actual_time)) for r in found) == sequential_hold(polls)
+
+
+def test_runs_need_one_shuffle_of_the_sightings(spark, capsys):
+    preds, index = _run(spark, SCENARIO)
+    key = ["line_id", "station", "vehicle_id"]
+    in_chunk = Window.partitionBy(*key, "_chunk").orderBy("poll_seq")
+    tracking.presence(preds, index, key).withColumn("n", F.row_number().over(in_chunk)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
