@@ -20,6 +20,15 @@ def test_line_predictions_keep_empty_polls_and_quarantine_objects(spark):
     assert bad == [(2, "not_array"), (9, "null_body")]
 
 
+def test_only_polls_with_copies_are_shuffled(spark):
+    rows = poll_rows({i * 10: [("A", "X", 500), ("B", "X", 600)] for i in range(30)})
+    landed = spark.createDataFrame([*rows, rows[4], (None, *rows[5][1:]), (None, *rows[5][1:])], POLL_DDL).coalesce(1)
+    got = [(r.poll_id, r.pos) for r in feeds.parse_line_polls(landed).rows.collect()]
+    assert [r for r in got if r[0] not in (4, None)] == [(i, pos) for i in range(30) if i != 4 for pos in (0, 1)]
+    assert sorted(r for r in got if r[0] == 4) == [(4, 0), (4, 1)]
+    assert sorted(r for r in got if r[0] is None) == [(None, 0), (None, 1)]
+
+
 def test_unrelated_fields_give_one_row_each(spark):
     body = json.dumps([{"other": 1}, {"other": 2}])
     df = spark.createDataFrame([(1, "l1", at(0), at(0), 200, body)], POLL_DDL)
