@@ -54,3 +54,12 @@ def test_asof_null_keys_ties_and_empty_buckets(spark, direction, inclusive):
                     direction=direction, inclusive=inclusive, tiebreak=["tb"], bucket_width=7)
     rows = sorted(((r.lid, r.v) for r in got.collect()), key=repr)
     assert rows == brute(left, right, direction, inclusive)
+
+
+def test_asof_shuffles_keys_once(spark, capsys):
+    left = spark.range(3).selectExpr("id AS lid", "string(id) AS k", "id AS t")
+    right = spark.range(3).selectExpr("string(id) AS k", "id AS rt", "id AS v")
+    got = asof_join(left, right, on=["k"], left_time="t", right_time="rt", columns=["v"], bucket_width=None)
+    got.explain()
+    assert "struct(lid, " in (plan := capsys.readouterr().out) and ", k, " not in plan
+    assert got.columns == ["lid", "k", "t", "v"] and sorted(got.collect()) == [(i, str(i), i, i) for i in range(3)]
