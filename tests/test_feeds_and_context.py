@@ -106,3 +106,20 @@ def test_copies_of_empty_and_rejected_polls_count_once(spark):
     got = sorted((r.poll_id, r.pos, r.vehicle_id) for r in parsed.rows.collect())
     assert got == [(0, 0, "A"), (0, 1, "B"), (1, None, None)]
     assert [(r.poll_id, r.reason) for r in parsed.quarantine.collect()] == [(2, "not_array")]
+
+
+def test_held_context_reads_the_polls_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    ddl = "line_id string, stop_id string, poll_ts timestamp"
+    polls = spark.createDataFrame([("l1", "N1", at(i * 30)) for i in range(6)], ddl).mapInArrow(count, ddl)
+    crowding = spark.createDataFrame([(1, "N1", at(0), 0.5)], "reading_id long, stop_id string, observed_at timestamp, crowding double")
+    severity = spark.createDataFrame([(1, at(0), "l1", 9.0)], "snapshot_id long, observed_at timestamp, line_id string, mean_severity double")
+    held = context.throttled_context(polls, crowding, severity).collect()
+    assert [(r.crowding, r.status_severity) for r in held] == [(0.5, 9.0)] * 6
+    assert read.value == 6
