@@ -6,9 +6,10 @@ import random
 
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from railcast.operators import features, model, refine, search
+from railcast.operators import features, model, refine, search, trees
 from railcast.plans import train
 
 
@@ -112,6 +113,37 @@ def test_growing_on_gives_the_trees_of_one_go(encoded):
     assert [t.toDebugString.split("\n")[1:] for t in rest.trees] == [t.toDebugString.split("\n")[1:] for t in whole.trees]
 
 
+def test_trees_are_those_of_mllib(encoded):
+    frame, probe = encoded
+    start = model.middle_label(frame)
+    grown = model.grow(frame, {"maxDepth": 4, "stepSize": 1.0, "clip": 1e6}, start, [], 1, probe)
+    rest = F.round((F.col("label") - start) * 16) / 16
+    tree = DecisionTreeRegressor(labelCol="rest", maxDepth=4).fit(frame.withColumn("rest", rest))
+    ours = model.ensemble({"stepSize": 1.0}, start, grown.trees)
+    for rows in encoded:
+        both = ours.transform(rows).select("features", F.col("prediction").alias("ours"))
+        scored = tree.transform(both).select("ours", F.col("prediction") + start).collect()
+        assert [a for a, _ in scored] == pytest.approx([b for _, b in scored])
+
+
+def test_vectors_give_the_same_predictions_dense_and_sparse(spark):
+    rows = [(float(10 * (i % 3) + i % 2), Vectors.dense([i % 3 - 1.0, 0.0, i % 2])) for i in range(60)]
+    frame = spark.createDataFrame(rows, ["label", "features"])
+    sparse = spark.createDataFrame([(y, Vectors.sparse(3, [(i, x) for i, x in enumerate(v) if x])) for y, v in rows],
+                                   ["label", "features"])
+    fitted = model.boost(frame, {"maxDepth": 3, "stepSize": 1.0, "clip": 100.0}, 1).model
+    for table in (frame, sparse):
+        assert all(r.prediction == r.label for r in fitted.transform(table).collect())
+    assert model.boost(sparse, {"maxDepth": 3, "stepSize": 1.0, "clip": 100.0}, 1).model.stages[0].trees() == fitted.stages[0].trees()
+
+
+def test_a_search_puts_features_into_bins_once(spark, encoded, out_dir, monkeypatch):
+    put, calls = trees.put_into_bins, []
+    monkeypatch.setattr(trees, "put_into_bins", lambda *args: calls.append(args) or put(*args))
+    search.search(spark, *encoded, out_dir, trials=(2,), most_rounds=2, factor=2)
+    assert len(calls) == 1
+
+
 def test_a_restarted_search_repeats_no_rung(spark, encoded, out_dir, monkeypatch):
     options = {"trials": (4, 2), "most_rounds": 4, "factor": 2}
     whole = search.search(spark, *encoded, f"{out_dir}/whole", **options).collect()
