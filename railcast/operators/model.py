@@ -7,6 +7,7 @@ stopping and going on gives the same trees as growing them at one go.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Model, PipelineModel
@@ -84,8 +85,8 @@ def grow(train: DataFrame | trees.Binned, settings: dict, start: float, grown: l
         if len(grown) - summed >= KEEP_SUMS_EVERY:
             blocks, summed = trees.add_trees(blocks, data.bins, grown[summed:], step).persist(), len(grown)
             kept.append(blocks)
-        tree = trees.EMPTY
-        sums = trees.add_up(blocks, data.bins, grown[summed:], step, clip, tree, 0)
+        sums_of = partial(trees.add_up, blocks, data.bins, grown[summed:], step, clip)
+        sums = sums_of(trees.EMPTY, [0])
         while len(kept) > 1:  # This pass has filled the newest, which needs the older no more.
             kept.pop(0).unpersist()
         if validation is not None and len(grown) > before:
@@ -93,11 +94,7 @@ def grow(train: DataFrame | trees.Binned, settings: dict, start: float, grown: l
             lowest, stale = (losses[-1], 0) if losses[-1] < lowest else (lowest, stale + 1)
         if len(grown) >= rounds or stale == patience:
             break
-        for level in range(depth):
-            if level:
-                sums = trees.add_up(blocks, data.bins, grown[summed:], step, clip, tree, level)
-            tree = trees.split(tree, level, sums.bins, data.bins)
-        grown.append(tree)
+        grown.append(trees.grow_tree(sums.bins, depth, data.bins, sums_of))
     for frame in kept if data is train else [*kept, data.blocks]:
         frame.unpersist()
     return Grown(grown, losses, sums.absolute)

@@ -3,14 +3,16 @@
 Feature values are put into bins once; each row then keeps only the bins of its
 values other than zero, since most slots of one-hot features are zero.  For
 every level of a tree, each task adds up what is left of the labels per node and
-bin, and the best splits follow from the totals.  All of these sums are exact,
-so the trees don't depend on how the rows are partitioned.
+bin, and the best splits follow from the totals.  Of two nodes that share a
+parent only the smaller one's rows are added up; the rest of the parent's sums is
+the other's.  All of these sums are exact, so the trees don't depend on how the
+rows are partitioned.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +31,10 @@ MOST_BINS = 32
 EVERY_ROW, NO_VALUE = 0, 1
 #: Rows lie in blocks, each either for training or for validation, with a line of ``bins`` per value.
 BLOCK_SCHEMA = "training boolean, labels binary, sums binary, bins binary"
+#: Training rows per task, about: growing trees takes many short passes over the rows.
+TASK_ROWS = 400_000
+#: Levels of a tree whose answers for a bin fit into 32 bits.
+WORD_LEVELS = 5
 #: Labels count in sixteenths of a second, which add up without rounding errors.
 PARTS = 16
 
@@ -85,23 +91,30 @@ class Binned(NamedTuple):
 
 
 class Paths(NamedTuple):
-    """A tree in terms of bins: ``turns`` marks those that lead away from where value zero goes."""
+    """A tree in terms of bins, with a table for every ``WORD_LEVELS`` levels.
 
-    asks: np.ndarray
-    zero_above: np.ndarray
-    turns: np.ndarray
+    A table has a line per node that its levels begin with, and a word per bin
+    whose bits are the nodes below.  A row's words, taken together by exclusive
+    or, have the bits of the nodes where it goes to the second child.  ``ends``
+    names the node where each way to the bottom really ends.
+    """
+
+    tables: list[np.ndarray]
+    depth: int
+    ends: np.ndarray
     values: np.ndarray
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
+    def leaves(self, lines: np.ndarray) -> np.ndarray:
         """The node that each row ends in."""
-        turns, width = self.turns.ravel(), np.int32(self.turns.shape[1])
-        at = np.zeros(bins.shape[1], np.int32)
-        while (asks := self.asks[at]).any():
-            above, node = self.zero_above[at], at * width
-            for line in bins:
-                above ^= turns.take(node + line)
-            at = np.where(asks, 2 * at + 1 + above, at)
-        return at
+        begin = np.zeros(lines.shape[1], np.int64)
+        for i, table in enumerate(self.tables):
+            words = np.bitwise_xor.reduce(table.take(begin * table.shape[1] + lines if i else lines), axis=0)
+            levels = min(WORD_LEVELS, self.depth - i * WORD_LEVELS)
+            at = np.zeros(len(words), np.uint32)
+            for _ in range(levels):
+                at = 2 * at + 1 + (words >> at & 1)
+            begin = (begin << levels) + at - (2 ** levels - 1)
+        return self.ends.take(begin)
 
 
 def entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,7 +188,7 @@ def bin_lines(vectors: pa.StructArray, bins: Bins) -> np.ndarray:
 
 def put_into_bins(train: DataFrame, validation: DataFrame | None, start: float) -> Binned:
     """Both tables' (label, features) rows in bins, with ``start`` as the first prediction."""
-    bins = find_bins(train)
+    bins, tasks = find_bins(train), max(1, train.count() // TASK_ROWS)
 
     def blocks(frame: DataFrame, training: bool) -> DataFrame:
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +203,7 @@ def put_into_bins(train: DataFrame, validation: DataFrame | None, start: float)
     both = blocks(train, True)
     if validation is not None:
         both = both.unionByName(blocks(validation, False))
-    return Binned(both.persist(), bins)
+    return Binned(both.repartition(tasks).persist(), bins)
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch], bins: Bins) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray]]:
@@ -204,15 +217,23 @@ def read_blocks(batches: Iterator[pa.RecordBatch], bins: Bins) -> Iterator[tuple
 
 
 def paths(tree: Tree, bins: Bins) -> Paths:
-    slots = np.array(tree.slots)
-    zero_above, turns = np.zeros(len(slots), bool), np.zeros((len(slots), bins.count), bool)
-    for node in np.flatnonzero(slots >= 0):
-        i = np.searchsorted(bins.slots, slots[node])
-        first, cuts = bins.first[i], bins.cuts[i]
-        above = np.arange(len(cuts) + 1) > np.searchsorted(cuts, tree.cuts[node])
-        zero_above[node] = above[bins.zero[i] - first]
-        turns[node, first:first + len(above)] = above != zero_above[node]
-    return Paths(slots >= 0, zero_above, turns, np.array(tree.values))
+    slots, depth = np.array(tree.slots), len(tree.slots).bit_length() - 1
+    tables = [np.zeros((2 ** level, bins.count), np.uint32) for level in range(0, depth, WORD_LEVELS)]
+    ends = np.zeros(1, int)
+    for level in range(depth):
+        table, below = divmod(level, WORD_LEVELS)
+        for place in np.flatnonzero(slots[2 ** level - 1:2 ** (level + 1) - 1] >= 0).tolist():
+            node = 2 ** level - 1 + place
+            i = np.searchsorted(bins.slots, slots[node])
+            first, cuts = bins.first[i], bins.cuts[i]
+            above = np.arange(len(cuts) + 1) > np.searchsorted(cuts, tree.cuts[node])
+            zero_above = above[bins.zero[i] - first]
+            words, bit = tables[table][place >> below], 2 ** below - 1 + place % 2 ** below
+            words[first:first + len(above)] |= (above != zero_above).astype(np.uint32) << bit
+            words[EVERY_ROW] |= np.uint32(zero_above) << bit
+        parents = np.repeat(ends, 2)
+        ends = np.where(slots[parents] >= 0, 2 ** (level + 1) - 1 + np.arange(len(parents)), parents)
+    return Paths(tables, depth, ends, np.array(tree.values))
 
 
 def add_trees(blocks: DataFrame, bins: Bins, trees: list[Tree], step: float) -> DataFrame:
@@ -242,17 +263,24 @@ class Sums(NamedTuple):
     absolute: float | None
 
 
-def add_up(blocks: DataFrame, bins: Bins, trees: list[Tree], step: float, clip: float, tree: Tree, level: int) -> Sums:
-    """One pass over the rows: what ``trees`` leave of the labels, per node in the last ``level`` of ``tree``.
+def add_up(blocks: DataFrame, bins: Bins, trees: list[Tree], step: float, clip: float, tree: Tree, nodes: list[int]) -> Sums:
+    """One pass over the rows: what ``trees`` leave of the labels, per node of ``tree`` in ``nodes``.
 
-    The errors are those of ``trees`` on the validation rows; only level 0 has them.
+    The errors are those of ``trees`` on the validation rows; only a tree that
+    has not been split yet gets them.
     """
-    added, grown = [paths(t, bins) for t in trees], paths(tree, bins)
-    before, nodes = 2 ** level - 1, 2 ** level
+    added, grown, whole = [paths(t, bins) for t in trees], paths(tree, bins), len(tree.slots) == 1
+    lines_of = np.full(len(tree.slots), -1)
+    lines_of[nodes] = np.arange(len(nodes))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, errors = np.zeros((2, nodes * bins.count)), [0, 0, 0]
+        totals, errors = np.zeros((2, len(nodes) * bins.count)), [0, 0, 0]
         for training, labels, sums, lines in read_blocks(batches, bins):
+            place = np.zeros((), int)
+            if not whole:
+                place = lines_of.take(grown.leaves(lines))
+                asked = np.flatnonzero(place >= 0)
+                place, labels, sums, lines = place[asked], labels[asked], sums[asked], lines.take(asked, axis=1)
             rest = labels - add_values(sums, lines, added, step)
             if not training:
                 found = len(rest), *(int(np.rint(e * 1e6).astype(np.int64).sum()) for e in (rest * rest, np.abs(rest)))
@@ -261,24 +289,41 @@ def add_up(blocks: DataFrame, bins: Bins, trees: list[Tree], step: float, clip:
             # Halves are rounded away from zero.
             rest = np.clip(rest, -clip, clip) * PARTS
             rest = np.copysign(np.floor(np.abs(rest) + 0.5), rest) / PARTS
-            node = grown.leaves(lines) - np.int32(before)
-            if node.min() < 0:
-                lines, rest, node = lines[:, node >= 0], rest[node >= 0], node[node >= 0]
-            place = (node * np.int32(bins.count) + lines).ravel()
+            place = (place * bins.count + lines).ravel()
             totals[0] += np.bincount(place, minlength=totals.shape[1])
             totals[1] += np.bincount(place, np.tile(rest, len(lines)), totals.shape[1])
         yield pa.RecordBatch.from_pydict({"totals": [totals.tobytes()], "errors": [[str(e) for e in errors]]})
 
-    read = blocks.where("training") if level else blocks
+    read = blocks if whole else blocks.where("training")
     parts = read.mapInArrow(task, "totals binary, errors array<string>").collect()
-    totals = sum((np.frombuffer(p.totals) for p in parts), np.zeros(2 * nodes * bins.count))
+    totals = sum((np.frombuffer(p.totals) for p in parts), np.zeros(2 * len(nodes) * bins.count))
     count, squared, absolute = (sum(int(p.errors[i]) for p in parts) for i in range(3))
-    return Sums(totals.reshape(2, nodes, bins.count), *(e / 1e6 / count if count else None for e in (squared, absolute)))
+    return Sums(totals.reshape(2, len(nodes), bins.count), *(e / 1e6 / count if count else None for e in (squared, absolute)))
+
 
+def grow_tree(root: np.ndarray, depth: int, bins: Bins, sums_of: Callable[[Tree, list[int]], Sums]) -> Tree:
+    """A tree of at most ``depth`` levels; ``root`` has the sums of all rows, ``sums_of`` finds those of nodes."""
+    tree, sums = EMPTY, root
+    for level in range(depth):
+        tree, smaller = split(tree, level, sums, bins)
+        if not smaller or level == depth - 1:
+            break
+        found, first = sums_of(tree, smaller).bins, 2 ** (level + 1) - 1
+        parents, sums = sums, np.zeros((2, 2 ** (level + 1), bins.count))
+        for i, node in enumerate(smaller):
+            place = node - first
+            sums[:, place] = found[:, i]
+            sums[:, place ^ 1] = parents[:, place // 2] - found[:, i]
+    return tree
 
-def split(tree: Tree, level: int, sums: np.ndarray, bins: Bins) -> Tree:
-    """``tree`` with the nodes of its last level split where that lowers the variance most."""
+
+def split(tree: Tree, level: int, sums: np.ndarray, bins: Bins) -> tuple[Tree, list[int]]:
+    """``tree`` with the nodes of its last level split where that lowers the variance most.
+
+    Also gives the child with fewer rows of each node that was split.
+    """
     slots, cuts, values = (list(part) for part in tree)
+    smaller = []
     slots += [-1] * 2 ** (level + 1)
     cuts += [0.0] * 2 ** (level + 1)
     values += [0.0] * 2 ** (level + 1)
@@ -307,7 +352,8 @@ def split(tree: Tree, level: int, sums: np.ndarray, bins: Bins) -> Tree:
             slots[at], cuts[at] = int(bins.slots[asked[best]]), float(cut[best])
             for child, side in ((2 * at + 1, below), (2 * at + 2, above)):
                 values[child] = float(side[1, best] / side[0, best])
-    return Tree(slots, cuts, values)
+            smaller.append(2 * at + 1 + int(above[0, best] < below[0, best]))
+    return Tree(slots, cuts, values), smaller
 
 
 class BoostedTrees(Model, DefaultParamsReadable, DefaultParamsWritable):

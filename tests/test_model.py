@@ -126,6 +126,35 @@ def test_trees_are_those_of_mllib(encoded):
         assert [a for a, _ in scored] == pytest.approx([b for _, b in scored])
 
 
+def test_deep_trees_are_those_of_mllib(encoded):
+    frame, start = encoded[0], model.middle_label(encoded[0])
+    grown = model.grow(frame, {"maxDepth": 7, "stepSize": 1.0, "clip": 1e6}, start, [], 2, frame)
+    assert len(grown.trees[0].slots) == 2 ** 8 - 1
+    rest = F.round((F.col("label") - start) * 16) / 16
+    tree = DecisionTreeRegressor(labelCol="rest", maxDepth=7).fit(frame.withColumn("rest", rest))
+    ours = model.ensemble({"stepSize": 1.0}, start, grown.trees[:1]).transform(frame)
+    scored = tree.transform(ours.select("features", F.col("prediction").alias("ours"))).select(
+        "ours", F.col("prediction") + start).collect()
+    assert [a for a, _ in scored] == pytest.approx([b for _, b in scored])
+    for count, loss in enumerate(grown.losses, start=1):
+        scored = model.ensemble({"stepSize": 1.0}, start, grown.trees[:count]).transform(frame)
+        assert model.evaluate(scored.withColumn("split", F.lit("t"))).first().mse == pytest.approx(loss)
+
+
+def test_only_the_smaller_child_of_a_node_is_added_up(encoded, monkeypatch):
+    add_up, asked = trees.add_up, []
+    monkeypatch.setattr(trees, "add_up", lambda *args: asked.append(args[-1]) or add_up(*args))
+    model.grow(encoded[0], {"maxDepth": 4, "stepSize": 1.0, "clip": 1e6}, 0.0, [], 1)
+    # All rows, then at most half of the nodes of each level, then the errors.
+    assert [len(nodes) for nodes in asked[:4]] == [1, 1, 2, 4] and len(asked) == 5
+
+
+def test_few_rows_are_grown_on_by_few_tasks(encoded):
+    data = trees.put_into_bins(*(frame.repartition(9) for frame in encoded), 0.0)
+    assert data.blocks.rdd.getNumPartitions() == 1
+    data.blocks.unpersist()
+
+
 def test_vectors_give_the_same_predictions_dense_and_sparse(spark):
     rows = [(float(10 * (i % 3) + i % 2), Vectors.dense([i % 3 - 1.0, 0.0, i % 2])) for i in range(60)]
     frame = spark.createDataFrame(rows, ["label", "features"])
