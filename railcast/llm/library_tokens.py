@@ -11,14 +11,15 @@ from itertools import islice
 
 import numpy as np
 
-#: Different words that a task knows at a time; then it drops the rare ones.
+#: Different words that a task knows at a time, unless told otherwise; then it drops the rare ones.
 KEPT_WORDS = 300_000
 
 
 class Numbers:
     """Numbers words in the order in which they are first met, and knows which are frequent."""
 
-    def __init__(self) -> None:
+    def __init__(self, most: int = KEPT_WORDS) -> None:
+        self.most = most
         self._restart([])
         self.uses = np.zeros(0, np.int64)
 
@@ -40,9 +41,9 @@ class Numbers:
 
     def drop_rare(self) -> np.ndarray | None:
         """Once there are too many words, keep at most half of them; returns their numbers until now."""
-        if len(self.index) <= KEPT_WORDS:
+        if len(self.index) <= self.most:
             return None
-        least = max(2, int(np.partition(self.uses, -KEPT_WORDS // 2)[-KEPT_WORDS // 2]) + 1)
+        least = max(2, int(np.partition(self.uses, -self.most // 2)[-self.most // 2]) + 1)
         kept = np.flatnonzero(self.uses >= least)
         words = list(self.index)
         self._restart([words[i] for i in kept.tolist()])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -12,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,10 @@ END_ID = 1
 CAPACITY = 2048
 #: Windows that are filled together.
 POOL_WINDOWS = 64
-#: Some characters with the Unicode property White_Space, which the tokenizer drops.
-WORD = re.compile(r"[^ \t\n\r]+")
+#: Different words whose tokens a Python worker keeps, which takes about 200 MB.
+KEPT_WORDS = 1_000_000
+#: Special token between words that are encoded together; no word holds it.
+BREAK = "\n"
 SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -128,27 +130,39 @@ class WordTokens:
 
     def __init__(self, spec: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec.decode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.numbers = Numbers()
+        self.tokenizer.add_special_tokens([AddedToken(BREAK, normalized=False)])
+        self.end = self.tokenizer.token_to_id(BREAK)
+        self.numbers = Numbers(KEPT_WORDS)
         self.ids, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
+    def learn(self, words: list[str]) -> None:
+        """Encode words that weren't known, many of them as one text."""
+        found = [np.array(self.tokenizer.encode_batch_fast(
+            [BREAK.join([*words[start:start + 100_000], ""])], add_special_tokens=False)[0].ids, np.uint32)
+            for start in range(0, len(words), 100_000)]
+        if found:
+            ids = np.concatenate(found)
+            ends = np.flatnonzero(ids == self.end)
+            self.counts = np.r_[self.counts, np.diff(ends, prepend=-1) - 1]
+            self.ids = np.r_[self.ids, ids[ids != self.end]]
+
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """Token ids of each text; each different word of them is looked up once."""
         kept = self.numbers.drop_rare()
         if kept is not None:
             self.ids, self.counts = ragged(self.ids, self.counts, kept), self.counts[kept]
-        words, fresh = self.numbers.of([WORD.findall(text) for text in texts])
-        for start in range(0, len(fresh), 20_000):
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(
-                fresh[start:start + 20_000], add_special_tokens=False)]
-            counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.counts = np.r_[self.counts, counts]
-            self.ids = np.r_[self.ids, np.fromiter((i for some in ids for i in some), np.uint32, counts.sum())]
-        starts = np.cumsum(self.counts) - self.counts
-        return [ragged(self.ids, self.counts, some, starts) for some in words]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        coded = split.flatten().dictionary_encode()
+        (different,), fresh = self.numbers.of([coded.dictionary.to_numpy(zero_copy_only=False).tolist()])
+        self.learn(fresh)
+        words = different[coded.indices.to_numpy()]
+        before = np.r_[0, np.cumsum(self.counts[words])][split.offsets.to_numpy()]
+        return np.split(ragged(self.ids, self.counts, words), before[1:-1])
 
 
 @lru_cache(maxsize=1)

@@ -52,6 +52,16 @@ def test_pieces_hold_every_token_once(spark, whole_ids, capacity):
     assert max(lengths) <= capacity and all(n & (n - 1) == 0 for n in lengths)
 
 
+def test_words_keep_their_tokens_when_rare_ones_are_dropped(monkeypatch, whole_ids):
+    monkeypatch.setattr(packing, "KEPT_WORDS", 4)
+    with open(vocabulary("word_bpe_49k.json"), "rb") as file:
+        encoder = packing.WordTokens(file.read())
+    for _ in range(2):
+        found = [encoder.encode([text or ""])[0].tolist() for text in TEXTS]
+        assert [[*ids, packing.END_ID] for ids in found] == whole_ids
+        assert [ids.tolist() for ids in encoder.encode([t or "" for t in TEXTS])] == found
+
+
 def test_differencing_gives_near_equal_parts():
     sizes = [(i * 7919) % 2047 + 1 for i in range(400)]
     parts = packing.difference(sizes, 20)
