@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import random
+from functools import partial
 
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -173,6 +175,19 @@ def test_a_search_puts_features_into_bins_once(spark, encoded, out_dir, monkeypa
     assert len(calls) == 1
 
 
+def test_a_refit_uses_the_bins_of_its_search(spark, examples, out_dir, monkeypatch):
+    put, calls = trees.put_into_bins, []
+    monkeypatch.setattr(trees, "put_into_bins", lambda *args: calls.append(args) or put(*args))
+    monkeypatch.setattr(search, "search", partial(search.search, trials=(2,), most_rounds=2, factor=2))
+    encoders = features.encoder_pipeline().fit(examples)
+    prep = train.Prepared(examples, encoders, encoders.transform(examples).select("split", "label", "features").persist())
+    rounds = train.search_and_refit(spark, prep, out_dir)[1].collect()
+    assert len(calls) == 1 and sum(r.kept for r in rounds) == 1
+    best = model.best_trials(search.finished_trials(search.search(spark, prep.split("train"), prep.split("validation"), out_dir)), 1)
+    alone = model.boost(prep.split("train"), json.loads(best.first().settings), model.REFIT_ROUNDS, prep.split("validation"))
+    assert [r.val_mse for r in rounds] == alone.losses
+
+
 def test_a_restarted_search_repeats_no_rung(spark, encoded, out_dir, monkeypatch):
     options = {"trials": (4, 2), "most_rounds": 4, "factor": 2}
     whole = search.search(spark, *encoded, f"{out_dir}/whole", **options).collect()
